@@ -25,7 +25,7 @@ MILLIS_PER_DAY = 86_400_000
 
 def day_from_label(label: Column) -> Column:
     """``M/d/yy`` text to DATE (year 20yy); NULL when the text is not such a label or no real date."""
-    return F.when(label.rlike(DAY_LABEL_SHAPE), F.try_to_date(label, F.lit("M/d/yy")))
+    return F.when(label.rlike(DAY_LABEL_SHAPE), F.try_to_date(label, "M/d/yy"))
 
 
 def report_wall_time(text: Column) -> Column:

@@ -27,8 +27,13 @@ def whole_number(text: Column) -> Column:
 
 
 def decimal_in_range(text: Column, low: float, high: float) -> Column:
-    """DOUBLE value of a decimal text within [low, high], bounds included; NULL otherwise."""
-    value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    """DOUBLE value of a decimal text within [low, high], bounds included; NULL otherwise.
+
+    A text made only of digits, signs and points that casts to a double is exactly a text
+    matching DECIMAL_NUMBER; checking the characters with ``translate`` is cheaper than a regex.
+    """
+    only_decimal_marks = F.length(F.translate(text, "0123456789+-.", "")) == 0
+    value = F.when(only_decimal_marks, text.try_cast("double"))
     return F.when(value.between(F.lit(low), F.lit(high)), value)
 
 
@@ -39,7 +44,7 @@ def valid_name(text: Column) -> Column:
 
 def unquote_name(text: Column) -> Column:
     """Comma to space, as the feed's quoted names ``"A, B"`` become ``A  B``; NULL becomes ''."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), ",", " ")
+    return F.translate(F.coalesce(text, F.lit("")), ",", " ")
 
 
 def clean_state(text: Column) -> Column:

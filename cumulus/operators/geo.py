@@ -100,9 +100,10 @@ def valid_points(reports: DataFrame, lat: str = "lat", lon: str = "lon") -> Data
 
 
 def _start_cell(sites: int) -> float:
-    """A power-of-two cell side near half the mean spacing of the sites."""
+    """A power-of-two cell side near the mean spacing of the sites, so that most points settle in
+    the first round while a block holds only a handful of sites on average."""
     spacing = math.sqrt(GLOBE_SPAN * 180.0 / max(sites, 1))
-    return 2.0 ** max(-12, min(9, math.floor(math.log2(spacing / 2.0))))
+    return 2.0 ** max(-12, min(9, round(math.log2(spacing))))
 
 
 def nearest_place(points: DataFrame, places: DataFrame, start_cell: float | None = None) -> DataFrame:
@@ -119,9 +120,9 @@ def nearest_place(points: DataFrame, places: DataFrame, start_cell: float | None
         .agg(F.min(F.struct("place_id", "country_code")).alias("s"))
         .select("s_lat", "s_lon", "s.place_id", "s.country_code")
     )
-    sites = cut_lineage(sites)
+    sites = cut_lineage(sites, "sites")
     cell = start_cell if start_cell is not None else _start_cell(sites.count())
-    pending = cut_lineage(points.select("lat", "lon").distinct())
+    pending = points.select("lat", "lon").distinct()
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     settled_parts = []
     while True:
@@ -140,13 +141,14 @@ def nearest_place(points: DataFrame, places: DataFrame, start_cell: float | None
         best = pairs.groupBy("lat", "lon").agg(
             F.min(F.struct(d2.alias("d2"), F.col("place_id"), F.col("country_code"))).alias("b")
         ).select("lat", "lon", "b.d2", "b.place_id", "b.country_code")
-        if not whole_globe:
-            best = best.where(F.col("d2") <= F.lit(cell * cell))
-        settled = cut_lineage(best)
-        settled_parts.append(settled)
+        # One write per round: every pending point, with its match when the match is final.
+        final = F.lit(True) if whole_globe else F.col("d2") <= F.lit(cell * cell)
+        round_result = pending.join(best.where(final), ["lat", "lon"], "left")
+        round_result = cut_lineage(round_result, "nearest-round")
+        settled_parts.append(round_result.where(F.col("place_id").isNotNull()))
         if whole_globe:
             break
-        pending = cut_lineage(pending.join(settled.select("lat", "lon"), ["lat", "lon"], "left_anti"))
+        pending = round_result.where(F.col("place_id").isNull()).select("lat", "lon")
         if pending.isEmpty():
             break
         cell *= 2.0

@@ -36,7 +36,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cumulus/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
-    """Materialise a DataFrame in the shared checkpoint folder and return the reloaded plan."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df, name: str = "stage"):
+    """Materialise a DataFrame as Parquet in the shared checkpoint folder and return a plan that
+    reads it back.  Iterative jobs call this once per round so that plans stay small; unlike
+    ``DataFrame.checkpoint`` the rows are computed once, and the files survive executor loss."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
