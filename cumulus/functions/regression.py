@@ -59,3 +59,18 @@ def slope(n: Column, sx: Column, sy: Column, sxx: Column, sxy: Column) -> Column
 def slope_from_moments(prefix: str = "") -> Column:
     names = [F.col(prefix + name) for name in ("n", "sx", "sy", "sxx", "sxy")]
     return slope(*names)
+
+
+def shifted(prefix: str, shift: Column) -> dict[str, Column]:
+    """Moments of x - shift from moments of x (exact integer identities)."""
+    n = F.col(prefix + "n").cast(EXACT)
+    sx = F.col(prefix + "sx")
+    c = shift.cast(EXACT)
+    return {
+        "n": F.col(prefix + "n"),
+        "sx": sx - n * c,
+        "sy": F.col(prefix + "sy"),
+        "sxx": F.col(prefix + "sxx") - F.lit(2).cast(EXACT) * c * sx + n * c * c,
+        "syy": F.col(prefix + "syy"),
+        "sxy": F.col(prefix + "sxy") - c * F.col(prefix + "sy"),
+    }
