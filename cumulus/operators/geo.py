@@ -113,15 +113,16 @@ def nearest_place(points: DataFrame, places: DataFrame, start_cell: float | None
     reduced to the lowest id (a pre-aggregation that also tames very dense spots).  Each round
     cuts lineage in the checkpoint folder; the driver only sees row counts.
     """
-    if places.isEmpty():
-        raise ValueError("nearest_place needs a non-empty gazetteer")
     sites = (
         places.groupBy(F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
         .agg(F.min(F.struct("place_id", "country_code")).alias("s"))
         .select("s_lat", "s_lon", "s.place_id", "s.country_code")
     )
     sites = cut_lineage(sites, "sites")
-    cell = start_cell if start_cell is not None else _start_cell(sites.count())
+    site_count = sites.count()
+    if site_count == 0:
+        raise ValueError("nearest_place needs a non-empty gazetteer")
+    cell = start_cell if start_cell is not None else _start_cell(site_count)
     pending = points.select("lat", "lon").distinct()
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     settled_parts = []

@@ -6,22 +6,19 @@ Locations of the global feed get a continent through the nearest place's country
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import geo
 from ..sources.feeds import case_reports
+from ..sources.results import path_exists
 from ..sources.tables import read_table
 
 
 def compact_gazetteer(spark: SparkSession, source: str, compact_path: str | None = None) -> DataFrame:
     """Usable places (id, city, lat, lon, country code).  With ``compact_path`` the compact copy is
     read when it exists, and otherwise written there first."""
-    if compact_path is not None:
-        try:
-            return spark.read.parquet(compact_path)
-        except AnalysisException:
-            pass
+    if compact_path is not None and path_exists(spark, f"{compact_path}/_SUCCESS"):
+        return spark.read.parquet(compact_path)
     compact = geo.compact_places(read_table(spark, source, "places"))
     if compact_path is None:
         return compact

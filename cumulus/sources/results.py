@@ -9,13 +9,11 @@ snapshot intact.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
 
 def write_result(df: DataFrame, path: str, order_by: Sequence[str], fmt: str = "parquet") -> None:
@@ -51,13 +49,31 @@ def upsert_results(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]
     return kept.unionByName(incoming.select(*existing.columns))
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def _versions(spark: SparkSession, table: str) -> list[int]:
-    try:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS").load(f"{table}/v=*")
-        found = files.select(F.regexp_extract("path", r"/v=([0-9]+)/_SUCCESS$", 1).alias("v")).distinct()
-        return sorted(int(r.v) for r in found.collect() if r.v)
-    except AnalysisException:
+    """Complete snapshot versions of a keyed table (folders ``v=<n>`` holding ``_SUCCESS``)."""
+    p, fs = _hadoop_path(spark, table)
+    if not fs.exists(p):
         return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[2:]))
+    return sorted(found)
 
 
 def read_snapshot(spark: SparkSession, table: str, schema: StructType | str | None = None) -> DataFrame | None:
@@ -116,7 +132,3 @@ def load_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
-
-
-def safe_name(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", text)
