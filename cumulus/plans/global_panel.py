@@ -191,14 +191,9 @@ def series_continents(series: DataFrame, places: DataFrame, country_continents:
     return series.join(located, ["lat", "lon"], "left").select(*KEY, "lat", "lon", "continent")
 
 
-def prepare_panel(raw: DataFrame, places: DataFrame, country_continents: DataFrame) -> DataFrame:
-    """The daily panel: state, country, lat, lon, continent, day, new_cases.
-
-    The continent table is per series (a small side); it joins the daily rows on the series key,
-    which they are already partitioned by, so only the small side is shuffled.
-    """
-    rows = valid_rows(raw)
-    series = series_list(rows)
+def panel_from_rows(rows: DataFrame, series: DataFrame, places: DataFrame, country_continents: DataFrame) -> DataFrame:
+    """The daily panel of the series in ``rows`` (valid rows, see ``valid_rows``); ``series`` is the
+    series list of the whole table and fixes the day span."""
     present = repaired_series(rows, series).where("keep")
     located = present.join(series_continents(series, places, country_continents), list(KEY), "left")
     days = located.select(
@@ -218,6 +213,16 @@ def prepare_panel(raw: DataFrame, places: DataFrame, country_continents: DataFra
     )
 
 
+def prepare_panel(raw: DataFrame, places: DataFrame, country_continents: DataFrame) -> DataFrame:
+    """The daily panel: state, country, lat, lon, continent, day, new_cases.
+
+    The continent table is per series (a small side); it joins the daily rows on the series key,
+    which they are already partitioned by, so only the small side is shuffled.
+    """
+    rows = valid_rows(raw)
+    return panel_from_rows(rows, series_list(rows), places, country_continents)
+
+
 def prepare_global_panel(spark: SparkSession, source: str) -> DataFrame:
     """Validated, deduplicated, repaired, geocoded daily new cases per location series and day."""
     return prepare_panel(
