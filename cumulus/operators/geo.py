@@ -91,8 +91,11 @@ def attach_country_name(places: DataFrame, country_codes: DataFrame) -> DataFram
 
 
 def valid_points(reports: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Distinct coordinate pairs of a feed whose texts are decimal numbers in range, as doubles."""
-    pts = reports.select(
+    """Distinct coordinate pairs of a feed whose texts are decimal numbers in range, as doubles.
+
+    The texts are deduplicated first (a map-side-combined aggregate), so each distinct pair is
+    parsed once rather than once per delivery."""
+    pts = reports.select(lat, lon).distinct().select(
         decimal_in_range(F.col(lat), -90.0, 90.0).alias("lat"),
         decimal_in_range(F.col(lon), -180.0, 180.0).alias("lon"),
     )

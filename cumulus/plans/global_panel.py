@@ -29,7 +29,7 @@ from ..functions.calendar import day_from_label
 from ..functions.validation import clean_state, decimal_in_range, unquote_name, valid_name, whole_number
 from ..operators import geo
 from ..operators.cleaning import first_failing_rule, header_line, latest_per_key
-from ..sources.feeds import CELL_TEXT, GLOBAL_COLUMNS, GLOBAL_TEXT_COLUMNS, case_reports
+from ..sources.feeds import CELL_TEXT, GLOBAL_COLUMNS, GLOBAL_TEXT_COLUMNS, LOCATION_TEXT, case_reports
 from ..sources.tables import read_table
 from ..session import cut_lineage
 from .geography import compact_gazetteer
@@ -78,20 +78,62 @@ def revised_cells(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- validation
 
 
-def _clean_columns() -> dict[str, Column]:
+def _location_columns() -> dict[str, Column]:
     return {
         "c_state": clean_state(F.col("state")),
         "c_country": unquote_name(F.col("country")),
         "c_lat": decimal_in_range(F.col("lat"), -90.0, 90.0),
         "c_lon": decimal_in_range(F.col("lon"), -180.0, 180.0),
-        "c_day": day_from_label(F.col("day")),
     }
 
 
-def with_global_checks(raw: DataFrame) -> DataFrame:
+def _clean_columns() -> dict[str, Column]:
+    return {**_location_columns(), "c_day": day_from_label(F.col("day"))}
+
+
+# A feed repeats each location and day label on hundreds of rows.  When the distinct locations
+# and labels are few enough to broadcast (checked on the written dictionaries), each is cleaned
+# once and rows pick up the result by a hash lookup; beyond that size every row is cleaned.
+DICTIONARY_LIMIT = 2_000_000
+
+
+def cleaning_dictionaries(raw: DataFrame, limit: int = DICTIONARY_LIMIT) -> tuple[DataFrame, DataFrame] | None:
+    """(locations, day labels), each cleaned once and written, or None when either exceeds
+    ``limit`` entries."""
+    locations = raw.select(*LOCATION_TEXT).distinct()
+    locations = cut_lineage(locations.withColumns(_location_columns()), "clean-locations")
+    if locations.count() > limit:
+        return None
+    days = raw.select("day").distinct()
+    days = cut_lineage(days.withColumn("c_day", day_from_label(F.col("day"))), "clean-days")
+    if days.count() > limit:
+        return None
+    return locations, days
+
+
+NO_DICTIONARIES = "per-row"
+
+
+def _cleaned(raw: DataFrame, dictionaries=None) -> DataFrame:
+    """Raw rows with c_state, c_country, c_lat, c_lon, c_day (dictionaries are built from ``raw``
+    when not given; pass NO_DICTIONARIES to clean every row)."""
+    if dictionaries is None:
+        dictionaries = cleaning_dictionaries(raw)
+    if dictionaries is None or dictionaries == NO_DICTIONARIES:
+        return raw.withColumns(_clean_columns())
+    locations, days = dictionaries
+    loc = locations.select(*[F.col(c).alias(f"_{c}") for c in LOCATION_TEXT], "c_state", "c_country", "c_lat", "c_lon")
+    cond = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOCATION_TEXT]
+    with_loc = raw.join(F.broadcast(loc), cond, "left").drop(*[f"_{c}" for c in LOCATION_TEXT])
+    day = days.select(F.col("day").alias("_day"), "c_day")
+    with_day = with_loc.join(F.broadcast(day), F.col("day").eqNullSafe(F.col("_day")), "left").drop("_day")
+    return with_day
+
+
+def with_global_checks(raw: DataFrame, dictionaries=None) -> DataFrame:
     """Add cleaned columns (c_state, c_country, c_lat, c_lon, c_day) and ``reason``, the first
     row-level rule a delivery fails (NULL when it passes)."""
-    df = raw.withColumns(_clean_columns())
+    df = _cleaned(raw, dictionaries)
     reason = first_failing_rule(
         [
             ("header", header_line(GLOBAL_TEXT_COLUMNS)),
@@ -103,9 +145,9 @@ def with_global_checks(raw: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def valid_rows(raw: DataFrame) -> DataFrame:
+def valid_rows(raw: DataFrame, dictionaries=None) -> DataFrame:
     """Deliveries passing the row-level rules, with their cleaned series key and date."""
-    return with_global_checks(raw).where(F.col("reason").isNull()).drop("reason")
+    return with_global_checks(raw, dictionaries).where(F.col("reason").isNull()).drop("reason")
 
 
 # ---------------------------------------------------------------- repair
@@ -138,16 +180,22 @@ def series_list(rows: DataFrame) -> DataFrame:
     return cut_lineage(out, "panel-series")
 
 
-def _series_cells(rows: DataFrame) -> DataFrame:
-    """Latest delivery per raw cell, then one row per cleaned series and day, hash-partitioned by
-    series.  ``value`` is the largest whole-number value among cells that clean alike (NULL when
+def _series_cells(rows: DataFrame, dictionaries=None) -> DataFrame:
+    """One row per cleaned series and day, hash-partitioned by series.
+
+    ``rows`` are deliveries with the feed's columns.  Their latest delivery per raw cell is kept
+    first - a map-side-combined aggregate on the five text columns, so copies of a hot cell
+    collapse before the shuffle - and only the surviving cells are cleaned (in parallel, after the
+    shuffle).  ``value`` is the largest whole-number value among cells that clean alike (NULL when
     none is whole); ``raw_value`` its text."""
-    keyed = _keyed(rows).withColumnsRenamed({"c_state": "s", "c_country": "c", "c_day": "d"})
-    clean_key = ["s", "c", "lat_key", "lon_key", "d"]
-    latest = latest_per_key(keyed, [*clean_key, *CELL_TEXT], ("received_at", "confirmed"))
-    by_series = latest.repartition("s", "c", "lat_key", "lon_key")
+    cells = global_cells(rows.select(*GLOBAL_COLUMNS))
+    valid = valid_rows(cells, dictionaries)
+    keyed = _keyed(valid).select(
+        F.col("c_state").alias("s"), F.col("c_country").alias("c"), "lat_key", "lon_key", F.col("c_day").alias("d"), "confirmed"
+    )
+    by_series = keyed.repartition("s", "c", "lat_key", "lon_key")
     best = F.max(F.struct(whole_number(F.col("confirmed")).alias("value"), F.col("confirmed").alias("text")))
-    merged = by_series.groupBy(*clean_key).agg(best.alias("b"))
+    merged = by_series.groupBy("s", "c", "lat_key", "lon_key", "d").agg(best.alias("b"))
     return merged.select(
         F.col("s").alias("state"),
         F.col("c").alias("country"),
@@ -159,16 +207,18 @@ def _series_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def repaired_series(rows: DataFrame, series: DataFrame | None = None) -> DataFrame:
+def repaired_series(rows: DataFrame, series: DataFrame | None = None, dictionaries=None) -> DataFrame:
     """Present cells of every series with repair columns, before missing days are generated.
 
     Columns: series KEY, day, value, raw_value, repaired (running maximum of whole values, which
     equals forward filling then raising), new_cases, fill_until (last day this cell's value
     carries over to), first_day, keep (False for a series whose first-day value is missing or bad).
     """
-    series = series_list(rows) if series is None else series
+    if dictionaries is None:
+        dictionaries = cleaning_dictionaries(rows) or NO_DICTIONARIES
+    series = series_list(valid_rows(rows, dictionaries)) if series is None else series
     span = series.select(F.struct(F.min("first_day").alias("first"), F.max("last_day").alias("last"))).scalar()
-    cells = _series_cells(rows)
+    cells = _series_cells(rows, dictionaries)
     w = Window.partitionBy(*KEY).orderBy("day")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     repaired = F.max("value").over(running)
@@ -191,10 +241,11 @@ def series_continents(series: DataFrame, places: DataFrame, country_continents:
     return series.join(located, ["lat", "lon"], "left").select(*KEY, "lat", "lon", "continent")
 
 
-def panel_from_rows(rows: DataFrame, series: DataFrame, places: DataFrame, country_continents: DataFrame) -> DataFrame:
-    """The daily panel of the series in ``rows`` (valid rows, see ``valid_rows``); ``series`` is the
-    series list of the whole table and fixes the day span."""
-    present = repaired_series(rows, series).where("keep")
+def panel_from_rows(rows: DataFrame, series: DataFrame, places: DataFrame, country_continents: DataFrame,
+                    dictionaries=None) -> DataFrame:
+    """The daily panel of the series in ``rows`` (deliveries with the feed's columns); ``series`` is
+    the series list of the whole table and fixes the day span."""
+    present = repaired_series(rows, series, dictionaries).where("keep")
     located = present.join(series_continents(series, places, country_continents), list(KEY), "left")
     days = located.select(
         "state",
@@ -219,8 +270,9 @@ def prepare_panel(raw: DataFrame, places: DataFrame, country_continents: DataFra
     The continent table is per series (a small side); it joins the daily rows on the series key,
     which they are already partitioned by, so only the small side is shuffled.
     """
-    rows = valid_rows(raw)
-    return panel_from_rows(rows, series_list(rows), places, country_continents)
+    dictionaries = cleaning_dictionaries(raw) or NO_DICTIONARIES
+    series = series_list(valid_rows(raw, dictionaries))
+    return panel_from_rows(raw, series, places, country_continents, dictionaries)
 
 
 def prepare_global_panel(spark: SparkSession, source: str) -> DataFrame:
@@ -239,9 +291,9 @@ def global_feed_rejects(spark: SparkSession, source: str) -> DataFrame:
     """Every delivery that preparation discards as invalid, unchanged, with the first rule it
     fails; rows of a series dropped for its first-day value carry 'bad_first_value'."""
     raw = case_reports(spark, source)
-    checked = with_global_checks(raw)
-    rows = checked.where(F.col("reason").isNull()).drop("reason")
-    dropped = repaired_series(rows).where(~F.col("keep") & (F.col("day") == F.col("first_day"))).select(*KEY)
+    dictionaries = cleaning_dictionaries(raw) or NO_DICTIONARIES
+    checked = with_global_checks(raw, dictionaries)
+    dropped = repaired_series(raw, None, dictionaries).where(~F.col("keep") & (F.col("day") == F.col("first_day"))).select(*KEY)
     dropped = dropped.withColumnsRenamed({"state": "c_state", "country": "c_country"}).withColumn("dropped", F.lit(True))
     flagged = _keyed(checked).join(dropped, ["c_state", "c_country", "lat_key", "lon_key"], "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("dropped"), F.lit("bad_first_value")))
@@ -252,8 +304,7 @@ def global_feed_rejects(spark: SparkSession, source: str) -> DataFrame:
 def repaired_cells(spark: SparkSession, source: str) -> DataFrame:
     """Cells of kept series whose repaired cumulative value differs from the delivered one, or
     whose cell is missing or not a whole number, with the value used instead."""
-    rows = valid_rows(case_reports(spark, source))
-    present = repaired_series(rows).where("keep")
+    present = repaired_series(case_reports(spark, source)).where("keep")
     days = present.select(
         "state",
         "country",
