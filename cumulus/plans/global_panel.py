@@ -29,7 +29,7 @@ from ..functions.calendar import day_from_label
 from ..functions.validation import clean_state, decimal_in_range, unquote_name, valid_name, whole_number
 from ..operators import geo
 from ..operators.cleaning import first_failing_rule, header_line, latest_per_key
-from ..sources.feeds import CELL_TEXT, GLOBAL_COLUMNS, GLOBAL_TEXT_COLUMNS, LOCATION_TEXT, case_reports
+from ..sources.feeds import CELL_TEXT, GLOBAL_COLUMNS, GLOBAL_TEXT_COLUMNS, LOCATION_TEXT, case_reports, spread
 from ..sources.tables import read_table
 from ..session import cut_lineage
 from .geography import compact_gazetteer
@@ -97,20 +97,61 @@ def _clean_columns() -> dict[str, Column]:
 DICTIONARY_LIMIT = 2_000_000
 
 
-def cleaning_dictionaries(raw: DataFrame, limit: int = DICTIONARY_LIMIT) -> tuple[DataFrame, DataFrame] | None:
+def cleaning_dictionaries(raw: DataFrame, limit: int | None = None) -> tuple[DataFrame, DataFrame] | None:
     """(locations, day labels), each cleaned once and written, or None when either exceeds
-    ``limit`` entries."""
-    locations = raw.select(*LOCATION_TEXT).distinct()
-    locations = cut_lineage(locations.withColumns(_location_columns()), "clean-locations")
+    ``limit`` entries.  Locations carry ``loc_ok`` (country and coordinates pass); day labels
+    carry ``with_valid_location`` (the label occurs on a row whose location passes), which fixes
+    the table's day span without another pass over the rows."""
+    limit = DICTIONARY_LIMIT if limit is None else limit
+    locations = raw.select(*LOCATION_TEXT).distinct().withColumns(_location_columns())
+    locations = locations.withColumn(
+        "loc_ok", valid_name(F.col("c_country")) & F.col("c_lat").isNotNull() & F.col("c_lon").isNotNull()
+    )
+    locations = cut_lineage(locations, "clean-locations")
     if locations.count() > limit:
         return None
-    days = raw.select("day").distinct()
-    days = cut_lineage(days.withColumn("c_day", day_from_label(F.col("day"))), "clean-days")
+    flags = locations.select(*[F.col(c).alias(f"_{c}") for c in LOCATION_TEXT], "loc_ok")
+    cond = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOCATION_TEXT]
+    days = (
+        raw.select("day", *LOCATION_TEXT)
+        .join(F.broadcast(flags), cond, "left")
+        .groupBy("day")
+        .agg(F.max(F.coalesce("loc_ok", F.lit(False))).alias("with_valid_location"))
+        .withColumn("c_day", day_from_label(F.col("day")))
+    )
+    days = cut_lineage(days, "clean-days")
     if days.count() > limit:
         return None
     return locations, days
 
 
+def series_from_dictionaries(dictionaries: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The series list (as ``series_list``) from the cleaning dictionaries alone."""
+    locations, days = dictionaries
+    span = days.where("with_valid_location").agg(F.min("c_day").alias("first"), F.max("c_day").alias("last")).collect()[0]
+    keyed = _keyed(locations.where("loc_ok"))
+    out = keyed.select(
+        F.col("c_state").alias("state"), F.col("c_country").alias("country"), "lat_key", "lon_key"
+    ).distinct()
+    out = out.withColumns(
+        {
+            "first_day": F.lit(span["first"]).cast("date"),
+            "last_day": F.lit(span["last"]).cast("date"),
+            "lat": F.col("lat_key").cast("double"),
+            "lon": F.col("lon_key").cast("double"),
+        }
+    )
+    return cut_lineage(out, "panel-series")
+
+
+def series_and_dictionaries(raw: DataFrame):
+    """(series list, dictionaries) for a feed; dictionaries is NO_DICTIONARIES beyond the limit."""
+    dictionaries = cleaning_dictionaries(raw)
+    if dictionaries is None:
+        return series_list(valid_rows(raw, NO_DICTIONARIES)), NO_DICTIONARIES
+    return series_from_dictionaries(dictionaries), dictionaries
+
+
 NO_DICTIONARIES = "per-row"
 
 
@@ -119,7 +160,7 @@ def _cleaned(raw: DataFrame, dictionaries=None) -> DataFrame:
     when not given; pass NO_DICTIONARIES to clean every row)."""
     if dictionaries is None:
         dictionaries = cleaning_dictionaries(raw)
-    if dictionaries is None or dictionaries == NO_DICTIONARIES:
+    if dictionaries is None or isinstance(dictionaries, str):
         return raw.withColumns(_clean_columns())
     locations, days = dictionaries
     loc = locations.select(*[F.col(c).alias(f"_{c}") for c in LOCATION_TEXT], "c_state", "c_country", "c_lat", "c_lon")
@@ -188,7 +229,7 @@ def _series_cells(rows: DataFrame, dictionaries=None) -> DataFrame:
     collapse before the shuffle - and only the surviving cells are cleaned (in parallel, after the
     shuffle).  ``value`` is the largest whole-number value among cells that clean alike (NULL when
     none is whole); ``raw_value`` its text."""
-    cells = global_cells(rows.select(*GLOBAL_COLUMNS))
+    cells = global_cells(spread(rows.select(*GLOBAL_COLUMNS)))
     valid = valid_rows(cells, dictionaries)
     keyed = _keyed(valid).select(
         F.col("c_state").alias("s"), F.col("c_country").alias("c"), "lat_key", "lon_key", F.col("c_day").alias("d"), "confirmed"
@@ -214,9 +255,10 @@ def repaired_series(rows: DataFrame, series: DataFrame | None = None, dictionari
     equals forward filling then raising), new_cases, fill_until (last day this cell's value
     carries over to), first_day, keep (False for a series whose first-day value is missing or bad).
     """
-    if dictionaries is None:
+    if series is None:
+        series, dictionaries = series_and_dictionaries(rows)
+    elif dictionaries is None:
         dictionaries = cleaning_dictionaries(rows) or NO_DICTIONARIES
-    series = series_list(valid_rows(rows, dictionaries)) if series is None else series
     span = series.select(F.struct(F.min("first_day").alias("first"), F.max("last_day").alias("last"))).scalar()
     cells = _series_cells(rows, dictionaries)
     w = Window.partitionBy(*KEY).orderBy("day")
@@ -270,8 +312,7 @@ def prepare_panel(raw: DataFrame, places: DataFrame, country_continents: DataFra
     The continent table is per series (a small side); it joins the daily rows on the series key,
     which they are already partitioned by, so only the small side is shuffled.
     """
-    dictionaries = cleaning_dictionaries(raw) or NO_DICTIONARIES
-    series = series_list(valid_rows(raw, dictionaries))
+    series, dictionaries = series_and_dictionaries(raw)
     return panel_from_rows(raw, series, places, country_continents, dictionaries)
 
 
@@ -291,9 +332,9 @@ def global_feed_rejects(spark: SparkSession, source: str) -> DataFrame:
     """Every delivery that preparation discards as invalid, unchanged, with the first rule it
     fails; rows of a series dropped for its first-day value carry 'bad_first_value'."""
     raw = case_reports(spark, source)
-    dictionaries = cleaning_dictionaries(raw) or NO_DICTIONARIES
+    series, dictionaries = series_and_dictionaries(raw)
     checked = with_global_checks(raw, dictionaries)
-    dropped = repaired_series(raw, None, dictionaries).where(~F.col("keep") & (F.col("day") == F.col("first_day"))).select(*KEY)
+    dropped = repaired_series(raw, series, dictionaries).where(~F.col("keep") & (F.col("day") == F.col("first_day"))).select(*KEY)
     dropped = dropped.withColumnsRenamed({"state": "c_state", "country": "c_country"}).withColumn("dropped", F.lit(True))
     flagged = _keyed(checked).join(dropped, ["c_state", "c_country", "lat_key", "lon_key"], "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("dropped"), F.lit("bad_first_value")))

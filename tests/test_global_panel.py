@@ -84,3 +84,12 @@ def test_small_panel_by_hand(spark):
         ("North", "Beta", "Europa"): [5, 4, 0, 0, 11],
         ("", "Delta*", "International waters"): [0, 0, 0, 0, 0],
     }
+
+
+def test_per_row_cleaning_equals_dictionary_cleaning(spark, odd, monkeypatch):
+    with_dictionaries = global_panel.prepare_global_panel(spark, odd)
+    monkeypatch.setattr(global_panel, "DICTIONARY_LIMIT", 0)
+    assert global_panel.cleaning_dictionaries(global_panel.case_reports(spark, odd), limit=0) is None
+    per_row = global_panel.prepare_global_panel(spark, odd)
+    assert with_dictionaries.exceptAll(per_row).count() == 0
+    assert per_row.exceptAll(with_dictionaries).count() == 0
