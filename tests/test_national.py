@@ -28,3 +28,42 @@ def test_rejects_plus_valid_is_whole_table(spark, sf001):
     raw = national.national_reports(spark, sf001)
     checked = national.with_national_checks(raw)
     assert checked.where("reason is null").count() + national.national_feed_rejects(spark, sf001).count() == raw.count()
+
+
+def test_weekly_means_by_hand(spark):
+    # Invented reports: a bad time, a bad counter, a repeated header, an impossible date and a
+    # fractional count are dropped; the remaining seven give four weeks.
+    rows = [
+        ("2020-02-28T18:00:00", "10", "100"), ("2020-02-29T18:00:00", "14", "160"),
+        ("2020-03-01T18:00:00", "21", "240"), ("2020-03-02T18:00:00", "20", "300"),
+        ("not-a-date", "25", "350"), ("2020-03-03T18:00:00", "x", "380"),
+        ("2020-03-04T18:00:00", "31", "500"), ("report_time", "recovered", "swabs"),
+        ("2020-03-05T18:00:00", "40", "7.5"), ("2020-02-30T18:00:00", "41", "600"),
+        ("2021-01-03T18:00:00", "50", "900"), ("2021-01-04T18:00:00", "53", "950"),
+    ]
+    raw = spark.createDataFrame(
+        [(t, "IT", None, None, r, s, None) for t, r, s in rows],
+        "report_time string, area string, hospitalized string, deaths string, recovered string, swabs string, note string",
+    )
+    got = {
+        r.week_year: (str(r.datestart_week), r.mean_healed, r.mean_swabs)
+        for r in national.weekly_means(national.national_daily(raw)).collect()
+    }
+    assert got == {
+        "2020-W09": ("2020-02-28", 7.0, 80.0),
+        "2020-W10": ("2020-03-02", 5.0, 130.0),
+        "2020-W53": ("2021-01-03", 19.0, 400.0),
+        "2021-W01": ("2021-01-04", 3.0, 50.0),
+    }
+
+
+def test_suffixes_and_corrections(spark):
+    # Invented reports: zone and fraction suffixes are accepted and ignored; a later corrected
+    # report of the same day wins.
+    rows = [
+        ("2020-03-01T18:00:00.000", "1", "10"), ("2020-03-02T18:00:00Z", "2", "20"),
+        ("2020-03-02T23:30:00+01:00", "3", "25"), ("02/03/2020 18:00", "9", "99"),
+    ]
+    raw = spark.createDataFrame([(t, "A", r, s) for t, r, s in rows], "report_time string, area string, recovered string, swabs string")
+    got = sorted((str(r.day), r.healed, r.swabs) for r in national.national_daily(raw).collect())
+    assert got == [("2020-03-01", 1, 10), ("2020-03-02", 2, 15)]
