@@ -30,8 +30,14 @@ ML_SEED = 1
 METHODS = ("naive", "mllib", "ml")
 
 
+def monthly_top_of(panel: DataFrame) -> DataFrame:
+    """The monthly top series, written once: every clustering reads them several times (points,
+    starting centroids, assignment), and the table is small (at most 50 rows per month)."""
+    return cut_lineage(monthly_top_trends_of(panel), "monthly-top")
+
+
 def monthly_top(spark: SparkSession, source: str) -> DataFrame:
-    return monthly_top_trends_of(prepare_global_panel(spark, source))
+    return monthly_top_of(prepare_global_panel(spark, source))
 
 
 def initial_centroid_draws_of(top: DataFrame, seed: int = NAIVE_SEED) -> DataFrame:

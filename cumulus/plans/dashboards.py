@@ -10,7 +10,8 @@ from ..functions.calendar import epoch_millis, month_start
 from ..functions.validation import strip_blank
 from ..operators import exports, geo
 from ..operators.reshape import pivot_daily
-from .clustering import monthly_clusters_fixed_init_of, naive_clusters_of
+from ..session import cut_lineage
+from .clustering import monthly_clusters_fixed_init_of, monthly_top_of, naive_clusters_of
 from .geography import compact_gazetteer
 from .global_panel import SERIES, prepare_global_panel
 from .national import national_weekly_means
@@ -61,7 +62,7 @@ def continent_table_export(spark: SparkSession, source: str) -> DataFrame:
 
 
 def cluster_table(spark: SparkSession, source: str) -> tuple[list[dict], DataFrame]:
-    clustered = monthly_clusters_fixed_init_of(monthly_top_trends_of(prepare_global_panel(spark, source)))
+    clustered = monthly_clusters_fixed_init_of(monthly_top_of(prepare_global_panel(spark, source)))
     order = [
         F.col("month_year").asc(), F.col("cluster_id").asc(), F.col("country").asc(), F.col("state").asc(),
         F.col("trend").desc(), F.col("lat").asc(), F.col("lon").asc(),
@@ -86,14 +87,14 @@ def _map_keys(rows: DataFrame, places: DataFrame) -> DataFrame:
 
 def cluster_map_keys(spark: SparkSession, source: str) -> DataFrame:
     """Each monthly top-trend series with the key and name a map shows."""
-    top = monthly_top_trends_of(prepare_global_panel(spark, source))
+    top = monthly_top_of(prepare_global_panel(spark, source))
     keyed = _map_keys(top, compact_gazetteer(spark, source))
     return keyed.select("month_year", *SERIES, "key", "name")
 
 
 def cluster_map_locations(spark: SparkSession, source: str) -> DataFrame:
     """Map markers for every clustering result row of every month."""
-    top = monthly_top_trends_of(prepare_global_panel(spark, source))
+    top = monthly_top_of(prepare_global_panel(spark, source))
     keyed = _map_keys(top, compact_gazetteer(spark, source))
     return keyed.select(
         "month_year", "state", "country", "key", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "name"
@@ -104,7 +105,7 @@ def cluster_map_series(spark: SparkSession, source: str, month: str = DEFAULT_MO
     """For one month, one map series per clustered series: its key and a single point of cluster
     number and month start.  Only that month is clustered."""
     top = monthly_top_trends_of(prepare_global_panel(spark, source)).where(F.col("month_year") == F.lit(month))
-    clustered = naive_clusters_of(top)
+    clustered = cut_lineage(naive_clusters_of(cut_lineage(top, "month-top")), "month-clusters")
     keyed = _map_keys(clustered, compact_gazetteer(spark, source))
     return keyed.select(
         "month_year", *SERIES, F.col("key").alias("target"), "cluster_id",
@@ -116,7 +117,7 @@ def daily_panel_wide(spark: SparkSession, source: str) -> DataFrame:
     """The prepared panel laid out like the feed: location columns, continent, then one daily
     new-case column per day (``M/d/yy``) in date order.  The day list comes from the panel's
     distinct days, a calendar-bounded list."""
-    panel = prepare_global_panel(spark, source)
+    panel = cut_lineage(prepare_global_panel(spark, source), "panel")
     days = [r[0] for r in panel.select("day").distinct().orderBy("day").collect()]
     labels = [f"{d.month}/{d.day}/{d.year % 100:02d}" for d in days]
     labelled = panel.withColumn("label", F.date_format("day", "M/d/yy"))

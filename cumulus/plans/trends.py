@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ranking, stats, trend
+from ..session import cut_lineage
 from ..sources.results import write_result
 from .global_panel import SERIES, prepare_global_panel
 
@@ -56,6 +57,7 @@ def top_trending_locations(spark: SparkSession, source: str, output: str | None
 def top_series_history_of(panel: DataFrame, k: int = TOP_K) -> DataFrame:
     """Daily rows of the k steepest series with their rank.  The ranking has at most k rows, a
     proven bound, so it is broadcast and the panel is filtered without a shuffle."""
+    panel = cut_lineage(panel, "panel")
     top = top_trending_of(panel, k).select("rank", *SERIES)
     history = panel.join(F.broadcast(top), list(SERIES))
     return history.select("rank", *SERIES, "continent", "day", "new_cases")
@@ -100,7 +102,9 @@ def continent_weekly_stats_of(panel: DataFrame, k: int = TOP_K) -> tuple[DataFra
     the series' trends are assembled from those weekly rows, ranked, and the (at most k) ranked
     series filter the same weekly rows before the continent statistics.
     """
-    weekly = weekly_location_totals_of(panel, with_moments=True)
+    # The weekly rows feed both the ranking and the statistics; written once, so the daily rows
+    # are aggregated in a single pass instead of once per branch.
+    weekly = cut_lineage(weekly_location_totals_of(panel, with_moments=True), "weekly-moments")
     trends = trend.trend_from_parts(weekly, LOCATION)
     top = ranking.top_by_trend(trends, k)
     chosen = weekly.join(F.broadcast(top.select(*SERIES)), list(SERIES), "left_semi")
