@@ -61,3 +61,24 @@ def test_diagnostics_by_hand(spark):
     assert s.label == "0.60 n + 2.20"
     assert got["c"].slope == 0.0 and got["c"].r2 == 1.0
     assert got["one"].slope is None and got["one"].label is None
+
+
+def test_quantiles_are_members_within_rank_tolerance(spark, panels):
+    import math
+
+    source, panel = panels["odd"]
+    weekly = trends.weekly_location_totals_of(panel)
+    got = trends.stats.approx_quantiles(weekly, ["continent", "week_year"], "weekly_total").collect()
+    groups = {}
+    for r in weekly.select("continent", "week_year", "weekly_total").collect():
+        groups.setdefault((r.continent, r.week_year), []).append(r.weekly_total)
+    assert len(got) == len(groups)
+    for r in got:
+        values = sorted(groups[(r.continent, r.week_year)])
+        assert r.locations == len(values)
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            assert v in values
+            exact = math.ceil(q * len(values))
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            tolerance = max(1, 0.01 * len(values))
+            assert any(abs(p - exact) <= tolerance for p in positions)
