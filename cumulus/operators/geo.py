@@ -7,7 +7,9 @@ square cells of side ``c`` (a power of two, so the bucketing is exact in floatin
 point meets the places of its 3x3 block of cells and keeps the closest.  A match at distance at
 most ``c`` is final, because every place that close lies inside the block.  Points without a
 final match retry with ``c`` doubled, and once ``c`` spans the globe every place is in every
-block, so the search is exact and always ends.
+block, so the search is exact and always ends.  Each point starts at a cell size matched to the
+density of places around it, so a crowded area does not pair every nearby point with every
+crowded place.
 """
 
 from __future__ import annotations
@@ -102,19 +104,58 @@ def valid_points(reports: DataFrame, lat: str = "lat", lon: str = "lon") -> Data
     return pts.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
 
 
-def _start_cell(sites: int) -> float:
-    """A power-of-two cell side near the mean spacing of the sites, so that most points settle in
-    the first round while a block holds only a handful of sites on average."""
+# Cell sides are powers of two degrees, 2**level: bucketing by floor(x / 2**level) is exact in
+# floating point.  At MAX_LEVEL one 3x3 block covers the whole globe.
+MIN_LEVEL = -12
+MAX_LEVEL = 9
+
+
+def _coarse_level(sites: int) -> int:
+    """Level whose cell side is near the mean spacing of the sites over the globe."""
     spacing = math.sqrt(GLOBE_SPAN * 180.0 / max(sites, 1))
-    return 2.0 ** max(-12, min(9, round(math.log2(spacing))))
+    return max(MIN_LEVEL, min(MAX_LEVEL, round(math.log2(spacing))))
+
+
+def _cell(level):
+    return F.pow(F.lit(2.0), level)
+
+
+def _block(df: DataFrame, lat: str, lon: str, level) -> DataFrame:
+    """The 3x3 block of cells around each row at ``level``: one row per neighbouring cell."""
+    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    cell = _cell(level)
+    return df.withColumn("g_lat", F.explode(F.transform(offsets, lambda o: F.floor(F.col(lat) / cell) + o))).withColumn(
+        "g_lon", F.explode(F.transform(offsets, lambda o: F.floor(F.col(lon) / cell) + o))
+    )
+
+
+def _start_levels(points: DataFrame, sites: DataFrame, coarse: int) -> DataFrame:
+    """Per point a start level matched to the local density of sites.
+
+    Sites are counted per coarse cell; a point whose coarse 3x3 block holds n sites starts at the
+    level where such a density puts about one site in each cell.  Dense spots therefore start
+    fine (few candidate pairs per point even when one area holds a large share of the places) and
+    sparse areas start coarse (few rounds)."""
+    cell = _cell(F.lit(coarse))
+    counts = sites.groupBy(
+        F.floor(F.col("s_lat") / cell).alias("g_lat"), F.floor(F.col("s_lon") / cell).alias("g_lon")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    probes = _block(points, "lat", "lon", F.lit(coarse))
+    dense = probes.join(counts, ["g_lat", "g_lon"], "left").groupBy("lat", "lon").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n")
+    )
+    finer = F.floor(F.log2(F.greatest(F.col("n") / F.lit(9.0), F.lit(1.0))) / 2).cast("int")
+    return dense.select("lat", "lon", F.greatest(F.lit(MIN_LEVEL), F.lit(coarse) - finer).alias("level"))
 
 
 def nearest_place(points: DataFrame, places: DataFrame, start_cell: float | None = None) -> DataFrame:
     """For each (lat, lon) point the nearest place: ``lat, lon, place_id, country_code, distance``.
 
     ``places`` needs ``place_id, lat, lon, country_code``.  Places sharing a coordinate are first
-    reduced to the lowest id (a pre-aggregation that also tames very dense spots).  Each round
-    cuts lineage in the checkpoint folder; the driver only sees row counts.
+    reduced to the lowest id (a pre-aggregation that also tames very dense spots).  Each point
+    searches at its own level (see ``_start_levels``; ``start_cell`` overrides the coarse cell)
+    and moves one level up when its match is not yet final.  Each round cuts lineage in the
+    checkpoint folder; the driver only sees row counts and the few levels in use.
     """
     sites = (
         places.groupBy(F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
@@ -125,37 +166,32 @@ def nearest_place(points: DataFrame, places: DataFrame, start_cell: float | None
     site_count = sites.count()
     if site_count == 0:
         raise ValueError("nearest_place needs a non-empty gazetteer")
-    cell = start_cell if start_cell is not None else _start_cell(site_count)
-    pending = points.select("lat", "lon").distinct()
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    coarse = _coarse_level(site_count) if start_cell is None else round(math.log2(start_cell))
+    pending = cut_lineage(_start_levels(points.select("lat", "lon").distinct(), sites, coarse), "nearest-start")
     settled_parts = []
     while True:
-        whole_globe = cell >= GLOBE_SPAN
-        probes = (
-            pending.withColumn("p_lat", F.floor(F.col("lat") / F.lit(cell)))
-            .withColumn("p_lon", F.floor(F.col("lon") / F.lit(cell)))
-            .withColumn("g_lat", F.explode(F.transform(offsets, lambda o: F.col("p_lat") + o)))
-            .withColumn("g_lon", F.explode(F.transform(offsets, lambda o: F.col("p_lon") + o)))
-        )
-        grid = sites.withColumn("g_lat", F.floor(F.col("s_lat") / F.lit(cell))).withColumn(
-            "g_lon", F.floor(F.col("s_lon") / F.lit(cell))
+        levels = sorted(r[0] for r in pending.select("level").distinct().collect())
+        if not levels:
+            break
+        grid = sites.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
+        grid = grid.withColumn("g_lat", F.floor(F.col("s_lat") / _cell(F.col("level")))).withColumn(
+            "g_lon", F.floor(F.col("s_lon") / _cell(F.col("level")))
         )
-        pairs = probes.join(grid, ["g_lat", "g_lon"])
+        pairs = _block(pending, "lat", "lon", F.col("level")).join(grid, ["level", "g_lat", "g_lon"])
         d2 = (F.col("lat") - F.col("s_lat")) ** 2 + (F.col("lon") - F.col("s_lon")) ** 2
-        best = pairs.groupBy("lat", "lon").agg(
+        best = pairs.groupBy("lat", "lon", "level").agg(
             F.min(F.struct(d2.alias("d2"), F.col("place_id"), F.col("country_code"))).alias("b")
-        ).select("lat", "lon", "b.d2", "b.place_id", "b.country_code")
+        ).select("lat", "lon", "level", "b.d2", "b.place_id", "b.country_code")
+        cell = _cell(F.col("level"))
+        final = (F.col("d2") <= cell * cell) | (F.col("level") >= F.lit(MAX_LEVEL))
         # One write per round: every pending point, with its match when the match is final.
-        final = F.lit(True) if whole_globe else F.col("d2") <= F.lit(cell * cell)
-        round_result = pending.join(best.where(final), ["lat", "lon"], "left")
-        round_result = cut_lineage(round_result, "nearest-round")
+        round_result = cut_lineage(pending.join(best.where(final), ["lat", "lon", "level"], "left"), "nearest-round")
         settled_parts.append(round_result.where(F.col("place_id").isNotNull()))
-        if whole_globe:
-            break
-        pending = round_result.where(F.col("place_id").isNull()).select("lat", "lon")
-        if pending.isEmpty():
-            break
-        cell *= 2.0
+        pending = round_result.where(F.col("place_id").isNull()).select("lat", "lon", (F.col("level") + 1).alias("level"))
+    if not settled_parts:
+        return points.sparkSession.createDataFrame(
+            [], "lat double, lon double, place_id bigint, country_code string, distance double"
+        )
     found = settled_parts[0]
     for part in settled_parts[1:]:
         found = found.unionByName(part)

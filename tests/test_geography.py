@@ -86,3 +86,34 @@ def test_empty_gazetteer_is_an_error(spark):
     points = spark.createDataFrame([(1.0, 1.0)], "lat double, lon double")
     with pytest.raises(ValueError):
         geo.nearest_place(points, places)
+
+
+def test_crowded_area_equals_brute_force(spark):
+    # Invented gazetteer: most places crowd into a half-degree box, a few are spread out.
+    crowded = spark.range(0, 3000).select(
+        F.col("id").alias("place_id"),
+        (45.0 + (F.col("id") * 7 % 50) / 100.0).alias("lat"),
+        (7.0 + (F.col("id") * 13 % 50) / 100.0).alias("lon"),
+        F.lit("CR").alias("country_code"),
+    )
+    spread = spark.range(3000, 3040).select(
+        F.col("id").alias("place_id"),
+        ((F.col("id") * 37 % 170) - 85.0).alias("lat"),
+        ((F.col("id") * 101 % 350) - 175.0).alias("lon"),
+        F.lit("SP").alias("country_code"),
+    )
+    places = crowded.unionByName(spread)
+    points = spark.range(0, 200).select(
+        F.when(F.col("id") < 100, 45.0 + (F.col("id") % 10) / 20.0 + 0.013).otherwise((F.col("id") * 13 % 181) - 90.0).alias("lat"),
+        F.when(F.col("id") < 100, 7.0 + (F.col("id") % 7) / 14.0 + 0.007).otherwise((F.col("id") * 29 % 361) - 180.0).alias("lon"),
+    ).distinct()
+    brute = (
+        points.crossJoin(places.withColumnsRenamed({"lat": "plat", "lon": "plon"}))
+        .withColumn("d2", (F.col("lat") - F.col("plat")) ** 2 + (F.col("lon") - F.col("plon")) ** 2)
+        .groupBy("lat", "lon")
+        .agg(F.min(F.struct("d2", "place_id")).alias("b"))
+        .select("lat", "lon", "b.place_id")
+    )
+    expected = {(r.lat, r.lon): r.place_id for r in brute.collect()}
+    got = {(r.lat, r.lon): r.place_id for r in geo.nearest_place(points, places).collect()}
+    assert got == expected
