@@ -133,7 +133,7 @@ def _start_levels(points: DataFrame, sites: DataFrame, coarse: int) -> DataFrame
     """Per point a start level matched to the local density of sites.
 
     Sites are counted per coarse cell; a point whose coarse 3x3 block holds n sites starts at the
-    level where such a density puts about one site in each cell.  Dense spots therefore start
+    level where such a density puts a few sites in each cell.  Dense spots therefore start
     fine (few candidate pairs per point even when one area holds a large share of the places) and
     sparse areas start coarse (few rounds)."""
     cell = _cell(F.lit(coarse))
@@ -144,8 +144,9 @@ def _start_levels(points: DataFrame, sites: DataFrame, coarse: int) -> DataFrame
     dense = probes.join(counts, ["g_lat", "g_lon"], "left").groupBy("lat", "lon").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n")
     )
-    finer = F.floor(F.log2(F.greatest(F.col("n") / F.lit(9.0), F.lit(1.0))) / 2).cast("int")
-    return dense.select("lat", "lon", F.greatest(F.lit(MIN_LEVEL), F.lit(coarse) - finer).alias("level"))
+    # About four sites per cell: most points settle in the first round with a few dozen pairs.
+    finer = F.floor(F.log2(F.greatest(F.col("n") / F.lit(36.0), F.lit(1.0))) / 2).cast("int")
+    return dense.select("lat", "lon", F.least(F.lit(MAX_LEVEL), F.greatest(F.lit(MIN_LEVEL), F.lit(coarse + 1) - finer)).alias("level"))
 
 
 def nearest_place(points: DataFrame, places: DataFrame, start_cell: float | None = None) -> DataFrame:
