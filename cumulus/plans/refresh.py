@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import exports
 from ..sources.feeds import case_reports, national_reports
-from ..sources.results import load_keyed, write_partitioned, write_result
+from ..sources.results import load_keyed, read_snapshot, write_partitioned, write_result
 from ..sources.tables import read_table
 from ..session import scratch_path
 from . import clustering, dashboards, global_panel, national, results, trends
@@ -53,6 +53,9 @@ def daily_refresh(spark: SparkSession, source: str, output: str | None = None) -
     statistics, ranking = trends.continent_weekly_stats_of(panel)
     statistics = save("statistics", statistics.select(*trends.STATS_COLUMNS), order_by=["continent", "week_year"])
     ranking = save("ranking", ranking, order_by=["rank"])
+    load_keyed(spark, f"{output}/tables/statistics", statistics, ["continent", "week_year"])
+    load_keyed(spark, f"{output}/tables/ranking", ranking, list(trends.SERIES))
+    written += [("tables/statistics", f"{output}/tables/statistics"), ("tables/ranking", f"{output}/tables/ranking")]
     results.export_result(statistics, f"{output}/exports/statistics", "statistics", trends.STATS_COLUMNS, ["continent", "week_year"])
     results.export_result(ranking, f"{output}/exports/ranking", "ranking",
                           ["rank", "trendline_coefficient", "state", "country", "lat", "lon", "continent"], ["rank"])
@@ -61,6 +64,8 @@ def daily_refresh(spark: SparkSession, source: str, output: str | None = None) -
     top = save("monthly_top", trends.monthly_top_trends_of(panel))
     for method in clustering.METHODS:
         clustered = save(f"clusters/{method}", clustering.clusters_of(top, method), partition_by=[clustering.GROUP])
+        load_keyed(spark, f"{output}/tables/clusters_{method}", clustered, [clustering.GROUP, *trends.SERIES])
+        written.append((f"tables/clusters_{method}", f"{output}/tables/clusters_{method}"))
         results.export_result(clustered, f"{output}/exports/clusters_{method}", "clusters",
                               clustering.OUT_COLUMNS, [clustering.GROUP, "cluster_id", "country", "state"])
 
@@ -71,5 +76,9 @@ def daily_refresh(spark: SparkSession, source: str, output: str | None = None) -
     )
     exports.write_table_export(descriptors, rows, trends.STATS_COLUMNS, f"{output}/dashboard/statistics")
 
-    counts = [(name, path, spark.read.parquet(path).count() if not name.startswith("tables/") else None) for name, path in written]
+    def rows(name: str, path: str) -> int:
+        table = read_snapshot(spark, path) if name.startswith("tables/") else spark.read.parquet(path)
+        return table.count()
+
+    counts = [(name, path, rows(name, path)) for name, path in written]
     return spark.createDataFrame(counts, "table string, path string, rows long")
