@@ -32,11 +32,17 @@ def write_result(df: DataFrame, path: str, order_by: Sequence[str], fmt: str = "
     )
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Write one folder per value of ``by``; a rewrite replaces only the folders it writes."""
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], files_per_folder: int | None = None) -> None:
+    """Write one folder per value of ``by``; a rewrite replaces only the folders it writes.
+
+    With ``files_per_folder`` the rows are first spread over that many files per folder (hashing
+    all columns), so a large folder is written by several tasks rather than one; without it each
+    task writes its own rows, with no shuffle."""
+    if files_per_folder:
+        salt = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(files_per_folder))
+        df = df.repartition(*[F.col(c) for c in by], salt)
     (
-        df.repartition(*by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)
