@@ -221,7 +221,7 @@ def series_list(rows: DataFrame) -> DataFrame:
     return cut_lineage(out, "panel-series")
 
 
-def _series_cells(rows: DataFrame, dictionaries=None) -> DataFrame:
+def _series_cells(rows: DataFrame, dictionaries=None, spread_input: bool = False) -> DataFrame:
     """One row per cleaned series and day, hash-partitioned by series.
 
     ``rows`` are deliveries with the feed's columns.  Their latest delivery per raw cell is kept
@@ -229,7 +229,8 @@ def _series_cells(rows: DataFrame, dictionaries=None) -> DataFrame:
     collapse before the shuffle - and only the surviving cells are cleaned (in parallel, after the
     shuffle).  ``value`` is the largest whole-number value among cells that clean alike (NULL when
     none is whole); ``raw_value`` its text."""
-    cells = global_cells(spread(rows.select(*GLOBAL_COLUMNS)))
+    feed = rows.select(*GLOBAL_COLUMNS)
+    cells = global_cells(spread(feed) if spread_input else feed)
     valid = valid_rows(cells, dictionaries)
     keyed = _keyed(valid).select(
         F.col("c_state").alias("s"), F.col("c_country").alias("c"), "lat_key", "lon_key", F.col("c_day").alias("d"), "confirmed"
@@ -248,7 +249,8 @@ def _series_cells(rows: DataFrame, dictionaries=None) -> DataFrame:
     )
 
 
-def repaired_series(rows: DataFrame, series: DataFrame | None = None, dictionaries=None) -> DataFrame:
+def repaired_series(rows: DataFrame, series: DataFrame | None = None, dictionaries=None,
+                    spread_input: bool = False) -> DataFrame:
     """Present cells of every series with repair columns, before missing days are generated.
 
     Columns: series KEY, day, value, raw_value, repaired (running maximum of whole values, which
@@ -260,7 +262,7 @@ def repaired_series(rows: DataFrame, series: DataFrame | None = None, dictionari
     elif dictionaries is None:
         dictionaries = cleaning_dictionaries(rows) or NO_DICTIONARIES
     span = series.select(F.struct(F.min("first_day").alias("first"), F.max("last_day").alias("last"))).scalar()
-    cells = _series_cells(rows, dictionaries)
+    cells = _series_cells(rows, dictionaries, spread_input)
     w = Window.partitionBy(*KEY).orderBy("day")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     repaired = F.max("value").over(running)
@@ -284,10 +286,11 @@ def series_continents(series: DataFrame, places: DataFrame, country_continents:
 
 
 def panel_from_rows(rows: DataFrame, series: DataFrame, places: DataFrame, country_continents: DataFrame,
-                    dictionaries=None) -> DataFrame:
+                    dictionaries=None, spread_input: bool = False) -> DataFrame:
     """The daily panel of the series in ``rows`` (deliveries with the feed's columns); ``series`` is
-    the series list of the whole table and fixes the day span."""
-    present = repaired_series(rows, series, dictionaries).where("keep")
+    the series list of the whole table and fixes the day span.  ``spread_input`` marks ``rows`` as
+    a plain scan of the feed that may be spread (see ``sources.feeds.spread``)."""
+    present = repaired_series(rows, series, dictionaries, spread_input).where("keep")
     located = present.join(series_continents(series, places, country_continents), list(KEY), "left")
     days = located.select(
         "state",
@@ -306,14 +309,14 @@ def panel_from_rows(rows: DataFrame, series: DataFrame, places: DataFrame, count
     )
 
 
-def prepare_panel(raw: DataFrame, places: DataFrame, country_continents: DataFrame) -> DataFrame:
+def prepare_panel(raw: DataFrame, places: DataFrame, country_continents: DataFrame, spread_input: bool = False) -> DataFrame:
     """The daily panel: state, country, lat, lon, continent, day, new_cases.
 
     The continent table is per series (a small side); it joins the daily rows on the series key,
     which they are already partitioned by, so only the small side is shuffled.
     """
     series, dictionaries = series_and_dictionaries(raw)
-    return panel_from_rows(raw, series, places, country_continents, dictionaries)
+    return panel_from_rows(raw, series, places, country_continents, dictionaries, spread_input)
 
 
 def prepare_global_panel(spark: SparkSession, source: str) -> DataFrame:
@@ -322,6 +325,7 @@ def prepare_global_panel(spark: SparkSession, source: str) -> DataFrame:
         case_reports(spark, source),
         compact_gazetteer(spark, source),
         read_table(spark, source, "country_continents"),
+        spread_input=True,
     )
 
 

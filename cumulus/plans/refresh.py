@@ -49,7 +49,7 @@ def daily_refresh(spark: SparkSession, source: str, output: str | None = None) -
 
     # Global feed.
     save("quarantine/global", global_panel.global_feed_rejects(spark, source))
-    panel = save("panel", global_panel.prepare_panel(case_reports(spark, source), places, continents))
+    panel = save("panel", global_panel.prepare_panel(case_reports(spark, source), places, continents, spread_input=True))
     statistics, ranking = trends.continent_weekly_stats_of(panel)
     statistics = save("statistics", statistics.select(*trends.STATS_COLUMNS), order_by=["continent", "week_year"])
     ranking = save("ranking", ranking, order_by=["rank"])
