@@ -14,10 +14,12 @@ count, in delivery order, with late rows, copies, revisions and bad cells.  Prep
 5. ``new_cases`` is the day's repaired value minus the previous day's;
 6. ``continent`` comes from the nearest gazetteer place of the series' coordinates.
 
-Physical plan: the cell step is a map-side-combined aggregate (copies of a hot cell collapse
-before any shuffle); the cells are then hash-partitioned once by series, and the merge,
-the repair windows and the series-level continent join all reuse that partitioning.  Missing
-days are generated from the present ones (no dense grid join).
+Physical plan: distinct locations and day labels are cleaned once into small dictionaries
+(broadcast behind a size check, per-row cleaning beyond it), which also give the series list, the
+table's day span and the points to geocode.  The cell step is a map-side-combined aggregate
+(copies of a hot cell collapse before any shuffle); the surviving cells are then hash-partitioned
+once by series, and the merge, the repair windows and the series-level continent join all reuse
+that partitioning.  Missing days are generated from the present ones (no dense grid join).
 """
 
 from __future__ import annotations
@@ -35,7 +37,6 @@ from ..session import cut_lineage
 from .geography import compact_gazetteer
 
 SERIES = ("state", "country", "lat", "lon")
-PANEL_COLUMNS = (*SERIES, "continent", "day", "new_cases")
 
 
 # ---------------------------------------------------------------- cells
