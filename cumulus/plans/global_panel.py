@@ -88,21 +88,18 @@ def _location_columns() -> dict[str, Column]:
     }
 
 
-def _clean_columns() -> dict[str, Column]:
-    return {**_location_columns(), "c_day": day_from_label(F.col("day"))}
-
-
 # A feed repeats each location and day label on hundreds of rows.  When the distinct locations
 # and labels are few enough to broadcast (checked on the written dictionaries), each is cleaned
 # once and rows pick up the result by a hash lookup; beyond that size every row is cleaned.
 DICTIONARY_LIMIT = 2_000_000
 
 
-def cleaning_dictionaries(raw: DataFrame, limit: int | None = None) -> tuple[DataFrame, DataFrame] | None:
-    """(locations, day labels), each cleaned once and written, or None when either exceeds
-    ``limit`` entries.  Locations carry ``loc_ok`` (country and coordinates pass); day labels
-    carry ``with_valid_location`` (the label occurs on a row whose location passes), which fixes
-    the table's day span without another pass over the rows."""
+def cleaning_dictionaries(raw: DataFrame, limit: int | None = None) -> tuple[DataFrame | None, DataFrame | None]:
+    """(locations, day labels), each cleaned once and written; either is None when it exceeds
+    ``limit`` entries, and those values are then cleaned on every row instead.  Locations carry
+    ``loc_ok`` (country and coordinates pass); day labels carry ``with_valid_location`` (the label
+    occurs on a row whose location passes), which fixes the table's day span without another pass
+    over the rows."""
     limit = DICTIONARY_LIMIT if limit is None else limit
     locations = raw.select(*LOCATION_TEXT).distinct().withColumns(_location_columns())
     locations = locations.withColumn(
@@ -110,19 +107,21 @@ def cleaning_dictionaries(raw: DataFrame, limit: int | None = None) -> tuple[Dat
     )
     locations = cut_lineage(locations, "clean-locations")
     if locations.count() > limit:
-        return None
-    flags = locations.select(*[F.col(c).alias(f"_{c}") for c in LOCATION_TEXT], "loc_ok")
-    cond = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOCATION_TEXT]
-    days = (
-        raw.select("day", *LOCATION_TEXT)
-        .join(F.broadcast(flags), cond, "left")
-        .groupBy("day")
-        .agg(F.max(F.coalesce("loc_ok", F.lit(False))).alias("with_valid_location"))
-        .withColumn("c_day", day_from_label(F.col("day")))
-    )
-    days = cut_lineage(days, "clean-days")
+        locations = None
+    if locations is not None:
+        flags = locations.select(*[F.col(c).alias(f"_{c}") for c in LOCATION_TEXT], "loc_ok")
+        cond = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOCATION_TEXT]
+        labels = (
+            raw.select("day", *LOCATION_TEXT)
+            .join(F.broadcast(flags), cond, "left")
+            .groupBy("day")
+            .agg(F.max(F.coalesce("loc_ok", F.lit(False))).alias("with_valid_location"))
+        )
+    else:
+        labels = raw.select("day").distinct().withColumn("with_valid_location", F.lit(None).cast("boolean"))
+    days = cut_lineage(labels.withColumn("c_day", day_from_label(F.col("day"))), "clean-days")
     if days.count() > limit:
-        return None
+        days = None
     return locations, days
 
 
@@ -146,30 +145,33 @@ def series_from_dictionaries(dictionaries: tuple[DataFrame, DataFrame]) -> DataF
 
 
 def series_and_dictionaries(raw: DataFrame):
-    """(series list, dictionaries) for a feed; dictionaries is NO_DICTIONARIES beyond the limit."""
+    """(series list, dictionaries) for a feed.  Without a location dictionary the series list
+    takes one more pass over the rows."""
     dictionaries = cleaning_dictionaries(raw)
-    if dictionaries is None:
-        return series_list(valid_rows(raw, NO_DICTIONARIES)), NO_DICTIONARIES
+    locations, days = dictionaries
+    if locations is None or days is None:
+        return series_list(valid_rows(raw, dictionaries)), dictionaries
     return series_from_dictionaries(dictionaries), dictionaries
 
 
-NO_DICTIONARIES = "per-row"
+# Clean every value on its own row.
+NO_DICTIONARIES = (None, None)
 
 
 def _cleaned(raw: DataFrame, dictionaries=None) -> DataFrame:
-    """Raw rows with c_state, c_country, c_lat, c_lon, c_day (dictionaries are built from ``raw``
-    when not given; pass NO_DICTIONARIES to clean every row)."""
-    if dictionaries is None:
-        dictionaries = cleaning_dictionaries(raw)
-    if dictionaries is None or isinstance(dictionaries, str):
-        return raw.withColumns(_clean_columns())
-    locations, days = dictionaries
-    loc = locations.select(*[F.col(c).alias(f"_{c}") for c in LOCATION_TEXT], "c_state", "c_country", "c_lat", "c_lon")
-    cond = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOCATION_TEXT]
-    with_loc = raw.join(F.broadcast(loc), cond, "left").drop(*[f"_{c}" for c in LOCATION_TEXT])
+    """Raw rows with c_state, c_country, c_lat, c_lon, c_day, looked up in the dictionaries when
+    present (they are built from ``raw`` when not given) and computed per row otherwise."""
+    locations, days = cleaning_dictionaries(raw) if dictionaries is None else dictionaries
+    if locations is None:
+        df = raw.withColumns(_location_columns())
+    else:
+        loc = locations.select(*[F.col(c).alias(f"_{c}") for c in LOCATION_TEXT], "c_state", "c_country", "c_lat", "c_lon")
+        cond = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOCATION_TEXT]
+        df = raw.join(F.broadcast(loc), cond, "left").drop(*[f"_{c}" for c in LOCATION_TEXT])
+    if days is None:
+        return df.withColumn("c_day", day_from_label(F.col("day")))
     day = days.select(F.col("day").alias("_day"), "c_day")
-    with_day = with_loc.join(F.broadcast(day), F.col("day").eqNullSafe(F.col("_day")), "left").drop("_day")
-    return with_day
+    return df.join(F.broadcast(day), F.col("day").eqNullSafe(F.col("_day")), "left").drop("_day")
 
 
 def with_global_checks(raw: DataFrame, dictionaries=None) -> DataFrame:
@@ -261,7 +263,7 @@ def repaired_series(rows: DataFrame, series: DataFrame | None = None, dictionari
     if series is None:
         series, dictionaries = series_and_dictionaries(rows)
     elif dictionaries is None:
-        dictionaries = cleaning_dictionaries(rows) or NO_DICTIONARIES
+        dictionaries = cleaning_dictionaries(rows)
     span = series.select(F.struct(F.min("first_day").alias("first"), F.max("last_day").alias("last"))).scalar()
     cells = _series_cells(rows, dictionaries, spread_input)
     w = Window.partitionBy(*KEY).orderBy("day")

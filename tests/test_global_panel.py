@@ -89,7 +89,20 @@ def test_small_panel_by_hand(spark):
 def test_per_row_cleaning_equals_dictionary_cleaning(spark, odd, monkeypatch):
     with_dictionaries = global_panel.prepare_global_panel(spark, odd)
     monkeypatch.setattr(global_panel, "DICTIONARY_LIMIT", 0)
-    assert global_panel.cleaning_dictionaries(global_panel.case_reports(spark, odd), limit=0) is None
+    assert global_panel.cleaning_dictionaries(global_panel.case_reports(spark, odd), limit=0) == (None, None)
     per_row = global_panel.prepare_global_panel(spark, odd)
     assert with_dictionaries.exceptAll(per_row).count() == 0
     assert per_row.exceptAll(with_dictionaries).count() == 0
+
+
+def test_day_dictionary_alone_gives_the_same_panel(spark, sf001, monkeypatch):
+    raw = global_panel.case_reports(spark, sf001)
+    locations = raw.select("state", "country", "lat", "lon").distinct().count()
+    labels = raw.select("day").distinct().count()
+    assert labels < locations
+    expected = global_panel.prepare_global_panel(spark, sf001)
+    monkeypatch.setattr(global_panel, "DICTIONARY_LIMIT", labels)
+    locs, days = global_panel.cleaning_dictionaries(raw)
+    assert locs is None and days is not None
+    got = global_panel.prepare_global_panel(spark, sf001)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
