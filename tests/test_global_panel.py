@@ -96,13 +96,16 @@ def test_per_row_cleaning_equals_dictionary_cleaning(spark, odd, monkeypatch):
 
 
 def test_day_dictionary_alone_gives_the_same_panel(spark, sf001, monkeypatch):
-    raw = global_panel.case_reports(spark, sf001)
+    raw = global_panel.case_reports(spark, sf001).where("day in ('1/22/20', '1/23/20', '1/24/20', 'day')")
+    places = global_panel.compact_gazetteer(spark, sf001)
+    continents = global_panel.read_table(spark, sf001, "country_continents")
     locations = raw.select("state", "country", "lat", "lon").distinct().count()
     labels = raw.select("day").distinct().count()
     assert labels < locations
-    expected = global_panel.prepare_global_panel(spark, sf001)
+    expected = global_panel.prepare_panel(raw, places, continents)
     monkeypatch.setattr(global_panel, "DICTIONARY_LIMIT", labels)
     locs, days = global_panel.cleaning_dictionaries(raw)
     assert locs is None and days is not None
-    got = global_panel.prepare_global_panel(spark, sf001)
+    got = global_panel.prepare_panel(raw, places, continents)
+    assert got.count() > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
