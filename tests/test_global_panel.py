@@ -109,3 +109,13 @@ def test_day_dictionary_alone_gives_the_same_panel(spark, sf001, monkeypatch):
     got = global_panel.prepare_panel(raw, places, continents)
     assert got.count() > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_panel_ignores_row_order_and_partitioning(spark, odd):
+    raw = global_panel.case_reports(spark, odd)
+    places = global_panel.compact_gazetteer(spark, odd)
+    continents = global_panel.read_table(spark, odd, "country_continents")
+    shuffled = raw.repartition(5).orderBy(F.rand(11))
+    a = global_panel.prepare_panel(raw, places, continents)
+    b = global_panel.prepare_panel(shuffled, places.repartition(3), continents)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
