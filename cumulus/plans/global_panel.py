@@ -339,7 +339,11 @@ def global_feed_rejects(spark: SparkSession, source: str) -> DataFrame:
     """Every delivery that preparation discards as invalid, unchanged, with the first rule it
     fails; rows of a series dropped for its first-day value carry 'bad_first_value'."""
     raw = case_reports(spark, source)
-    series, dictionaries = series_and_dictionaries(raw)
+    return feed_rejects_of(raw, *series_and_dictionaries(raw))
+
+
+def feed_rejects_of(raw: DataFrame, series: DataFrame, dictionaries) -> DataFrame:
+    """``global_feed_rejects`` for a feed whose series list and dictionaries are already built."""
     checked = with_global_checks(raw, dictionaries)
     dropped = repaired_series(raw, series, dictionaries).where(~F.col("keep") & (F.col("day") == F.col("first_day"))).select(*KEY)
     dropped = dropped.withColumnsRenamed({"state": "c_state", "country": "c_country"}).withColumn("dropped", F.lit(True))

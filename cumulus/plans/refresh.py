@@ -48,8 +48,10 @@ def daily_refresh(spark: SparkSession, source: str, output: str | None = None) -
     results.export_result(weekly, f"{output}/exports/weekly_means", "weekly", dashboards.WEEKLY_MEANS_COLUMNS, ["area", "week_year"])
 
     # Global feed.
-    save("quarantine/global", global_panel.global_feed_rejects(spark, source))
-    panel = save("panel", global_panel.prepare_panel(case_reports(spark, source), places, continents, spread_input=True))
+    raw = case_reports(spark, source)
+    series, dictionaries = global_panel.series_and_dictionaries(raw)
+    save("quarantine/global", global_panel.feed_rejects_of(raw, series, dictionaries))
+    panel = save("panel", global_panel.panel_from_rows(raw, series, places, continents, dictionaries, spread_input=True))
     statistics, ranking = trends.continent_weekly_stats_of(panel)
     statistics = save("statistics", statistics.select(*trends.STATS_COLUMNS), order_by=["continent", "week_year"])
     ranking = save("ranking", ranking, order_by=["rank"])
