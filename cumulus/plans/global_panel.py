@@ -224,6 +224,22 @@ def series_list(rows: DataFrame) -> DataFrame:
     return cut_lineage(out, "panel-series")
 
 
+# A series fed by at most this many raw locations reaches its task with at most this many rows
+# per day, so the merge of alike locations can run after the series shuffle without a
+# pre-merge (and without a third exchange).
+ALIKE_LIMIT = 64
+
+
+def _needs_premerge(dictionaries) -> bool:
+    """Whether some series may collect many raw locations (unknown without a location dictionary)."""
+    locations = None if dictionaries is None else dictionaries[0]
+    if locations is None:
+        return True
+    alike = _keyed(locations.where("loc_ok")).groupBy("c_state", "c_country", "lat_key", "lon_key").count()
+    most = alike.agg(F.max("count")).collect()[0][0]
+    return most is not None and most > ALIKE_LIMIT
+
+
 def _series_cells(rows: DataFrame, dictionaries=None, spread_input: bool = False) -> DataFrame:
     """One row per cleaned series and day, hash-partitioned by series.
 
@@ -238,9 +254,15 @@ def _series_cells(rows: DataFrame, dictionaries=None, spread_input: bool = False
     keyed = _keyed(valid).select(
         F.col("c_state").alias("s"), F.col("c_country").alias("c"), "lat_key", "lon_key", F.col("c_day").alias("d"), "confirmed"
     )
-    by_series = keyed.repartition("s", "c", "lat_key", "lon_key")
     best = F.max(F.struct(whole_number(F.col("confirmed")).alias("value"), F.col("confirmed").alias("text")))
-    merged = by_series.groupBy("s", "c", "lat_key", "lon_key", "d").agg(best.alias("b"))
+    day_key = ["s", "c", "lat_key", "lon_key", "d"]
+    if _needs_premerge(dictionaries):
+        # Many raw locations may clean to one series: merge them per day with map-side combining
+        # first, so that series reaches its task as at most one row per day.
+        merged = keyed.groupBy(*day_key).agg(best.alias("b")).repartition("s", "c", "lat_key", "lon_key")
+    else:
+        by_series = keyed.repartition("s", "c", "lat_key", "lon_key")
+        merged = by_series.groupBy(*day_key).agg(best.alias("b"))
     return merged.select(
         F.col("s").alias("state"),
         F.col("c").alias("country"),

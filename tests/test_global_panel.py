@@ -119,3 +119,10 @@ def test_panel_ignores_row_order_and_partitioning(spark, odd):
     a = global_panel.prepare_panel(raw, places, continents)
     b = global_panel.prepare_panel(shuffled, places.repartition(3), continents)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_premerged_plan_gives_the_same_panel(spark, odd, monkeypatch):
+    expected = global_panel.prepare_global_panel(spark, odd)
+    monkeypatch.setattr(global_panel, "ALIKE_LIMIT", 0)
+    got = global_panel.prepare_global_panel(spark, odd)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
