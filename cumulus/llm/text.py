@@ -88,12 +88,19 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Wo
     rows = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(starts, ends, np.zeros(0, np.uint64), rows)
-    codes = _BYTE_CODES[LOWER[data] if lower else data]
-    codes[gap] = 0
-    place = np.arange(len(data))
-    place[starts[0] :] -= np.repeat(starts, np.diff(np.r_[starts, len(data)]))
-    codes *= _WORD_POWERS[place & (len(_WORD_POWERS) - 1)]
-    return Words(starts, ends, mix(np.add.reduceat(codes, starts) + (ends - starts).astype(np.uint64)), rows)
+    return Words(starts, ends, run_hashes(LOWER[data] if lower else data, starts, ends), rows)
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each byte run ``data[starts[i]:ends[i]]``; the runs are in order and don't overlap."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    sizes = ends - starts
+    place = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    codes = _BYTE_CODES[data[place + np.repeat(starts, sizes)]] * _WORD_POWERS[place & (len(_WORD_POWERS) - 1)]
+    totals = np.r_[_U(0), np.cumsum(codes)]
+    stops = np.cumsum(sizes)
+    return mix(totals[stops] - totals[stops - sizes] + sizes.astype(np.uint64))
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
