@@ -9,6 +9,7 @@ runs whose length shrinks from pass to pass.  The share of the passage under suc
 from __future__ import annotations
 
 from math import ceil
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -82,29 +83,27 @@ def greedy_tiles(passage: list[int], text: list[int], least: int = LEAST_TILE) -
         length = max(least, length // 2)
 
 
-class _Passages:
-    """The passages of one block, and where each of their five-word runs stands."""
-
-    def __init__(self, texts: pd.Series, least: int):
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-        self.words, seeds, owners = [], [], []
-        for _, data, offsets in text_chunks([batch]):
-            words = split_words(data, offsets)
-            hashes, at = shingles(words, least)
-            row = np.searchsorted(words.rows, at, "right") - 1
-            seeds.append(hashes)
-            owners.append(np.stack([row + len(self.words), at - words.rows[row]]))
-            self.words += [words.hashes[a:b].tolist() for a, b in zip(words.rows[:-1], words.rows[1:], strict=True)]
-        seeds = np.concatenate(seeds) if seeds else np.zeros(0, np.uint64)
-        owners = np.concatenate(owners, axis=1) if owners else np.zeros((2, 0), np.int64)
-        order = np.argsort(seeds, kind="stable")
-        self.owners = owners[:, order]
-        self.seeds, self.first, self.count = np.unique(seeds[order], return_index=True, return_counts=True)
+def _indexed(texts: pd.Series, least: int) -> SimpleNamespace:
+    """The passages of one block as ``words``, and where each of their runs of ``least`` words stands."""
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    passages, seeds, owners = [], [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.int64)]
+    for _, data, offsets in text_chunks([batch]):
+        words = split_words(data, offsets)
+        hashes, at = shingles(words, least)
+        row = np.searchsorted(words.rows, at, "right") - 1
+        seeds.append(hashes)
+        owners.append(np.stack([row + len(passages), at - words.rows[row]]))
+        passages += [words.hashes[a:b].tolist() for a, b in zip(words.rows[:-1], words.rows[1:], strict=True)]
+    seeds = np.concatenate(seeds)
+    order = np.argsort(seeds, kind="stable")
+    distinct, first, count = np.unique(seeds[order], return_index=True, return_counts=True)
+    owners = np.concatenate(owners, axis=1)[:, order]
+    return SimpleNamespace(words=passages, owners=owners, seeds=distinct, first=first, count=count)
 
 
 def _find(model, ids: list, least: int, coverage: float):
     def find(batches):
-        passages: _Passages = model.value
+        passages = model.value
         for part, data, offsets in text_chunks(batches):
             words = split_words(data, offsets)
             hashes, at = shingles(words, least)
@@ -169,7 +168,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: int =
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
         ids = [None if pd.isna(i) else int(i) for i in rows["item_id"]]
-        model = spark.sparkContext.broadcast(_Passages(rows["text"], least))
+        model = spark.sparkContext.broadcast(_indexed(rows["text"], least))
         schema = "doc_id bigint, item_id bigint, coverage double, tiles array<struct<in_item: int, in_text: int, words: int>>"
         part = docs.mapInArrow(_find(model, ids, least, coverage), schema)
         found = part if found is None else found.unionByName(part)
