@@ -25,6 +25,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cumulus.llm.text import byte_windows, mix, sliding_minimum, text_chunks
@@ -37,8 +38,9 @@ GRAM = 40
 BUCKET_SUFFIXES = 100_000
 #: Text a task collects before it sorts a run.
 RUN_BYTES = 48 << 20
+#: Groups that rows without a run are dealt to.
+SPREAD = 1024
 
-_PLACE_BITS = np.uint64(31)
 _PLACE = np.uint64((1 << 31) - 1)
 
 
@@ -196,7 +198,7 @@ def _runs(buckets: int):
             if doubles:
                 doc, first, last = zip(*doubles, strict=True)
                 n = len(doc)
-                spread = [x % buckets for x in doc]
+                spread = [-1 - x % SPREAD for x in doc]  # groups of their own
                 yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(spread, pa.int32()), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.nulls(n, pa.binary())], schema=_OUT)
             for bucket, part in by_bucket.items():
                 part.sort()
@@ -233,7 +235,7 @@ def _runs(buckets: int):
 
 def _repeats(table: pa.Table) -> pa.Table:
     """Merge the runs of a bucket; windows (first to last start) that also start earlier."""
-    single = table.filter(pa.compute.is_null(table["run"])).select(["doc_id", "first", "last"])
+    single = table.filter(pc.is_null(table["run"])).select(["doc_id", "first", "last"])
     runs = [_unpack(run) for run in table["run"].drop_null().to_pylist()]
     if not runs:
         return single
