@@ -16,6 +16,8 @@ WINDOW, LANES = 16, 64
 RATE = 0.08
 #: States collected before the output layer looks at them.
 OUTPUT_ROWS = 1 << 14
+#: Rows whose class probabilities fit in a processor's cache.
+CACHED_ROWS = 1 << 9
 
 Network = dict[str, np.ndarray]
 
@@ -95,8 +97,11 @@ def _class_of(targets: np.ndarray, frequent: int) -> np.ndarray:
 def log_probabilities(net: Network, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log probability of each target after its state."""
     frequent = net["word_bias"].size
-    classes = _softmax(states @ net["classes"] + net["class_bias"])
-    out = classes[np.arange(len(targets)), _class_of(targets, frequent)]
+    classes, out = _class_of(targets, frequent), np.empty(len(targets), np.float32)
+    for first in range(0, len(targets), CACHED_ROWS):
+        part = slice(first, first + CACHED_ROWS)
+        chances = _softmax(states[part] @ net["classes"] + net["class_bias"])
+        out[part] = chances[np.arange(len(chances)), classes[part]]
     for c, rows in _by_class(targets, frequent):
         words = _softmax(states[rows] @ net["words"][c] + net["word_bias"][c])
         out[rows] *= words[np.arange(len(rows)), targets[rows] % CLASS_SIZE]
