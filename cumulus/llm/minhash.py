@@ -5,10 +5,11 @@ Banded min-hash signatures propose pairs.  A proposed pair's signatures are comp
 hashes at a time; it is dropped as soon as the posterior probability that its similarity reaches
 the threshold falls below a chosen miss probability.  Survivors are verified on their full sets.
 
-Documents with equal sets are one class from the start.  Within a band's bucket, classes are
-compared with the bucket's first one; only classes that are then still in another component are
-compared with the rest of the bucket.  So a large group of near copies costs about as many
-comparisons as it has members, and no link between different texts is lost.
+Documents with equal sets are one class from the start.  Within a band's bucket, classes are first
+compared with the first and the last one only.  Buckets that overlap form a family.  Classes that are
+then still apart from most of their family are compared with all of it, block by block, and only pairs
+that may be similar leave a task.  So a large group of near copies costs few comparisons for each
+member that has its place, and no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -30,9 +31,11 @@ PERCENT = 85
 BANDS = 32
 BAND_ROWS = 6
 #: Probability at which a pair that may still reach the threshold is given up.
-MISS = 1e-6
+MISS = 1e-4
 #: Hashes compared between two looks at the posterior.
 BATCH = 32
+#: Classes of a family in one block; two blocks are compared at once.
+BLOCK = 256
 
 
 def _sketches(width: int, bands: int, rows: int):
@@ -87,29 +90,72 @@ def least_matches(hashes: int, threshold: float, miss: float) -> int:
     return hashes + 1
 
 
-def _plausible(threshold: float, miss: float, batch: int):
+def _alike(left: np.ndarray, right: np.ndarray, threshold: float, miss: float) -> np.ndarray:
+    """Which pairs of signatures (row by row) may still reach the threshold?"""
+    alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
+    for first in range(0, left.shape[1], BATCH):
+        part = slice(first, first + BATCH)
+        matches[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
+        compared = min(first + BATCH, left.shape[1])
+        alive = alive[matches[alive] >= least_matches(compared, threshold, miss)]
+    return alive
+
+
+def _plausible(threshold: float, miss: float):
     """A column function on two signatures: may their similarity still reach the threshold?"""
 
     @F.pandas_udf("boolean")
     def plausible(a: pd.Series, b: pd.Series) -> pd.Series:
-        alive = np.arange(len(a))
-        if not len(a):
-            return pd.Series([], dtype=bool)
-        left = np.frombuffer(b"".join(a), np.uint32).reshape(len(a), -1)
-        right = np.frombuffer(b"".join(b), np.uint32).reshape(len(a), -1)
-        matches = np.zeros(len(a), np.int64)
-        for first in range(0, left.shape[1], batch):
-            part = slice(first, first + batch)
-            matches[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
-            compared = min(first + batch, left.shape[1])
-            alive = alive[matches[alive] >= least_matches(compared, threshold, miss)]
         kept = np.zeros(len(a), bool)
-        kept[alive] = True
+        if len(a):
+            left, right = (np.frombuffer(b"".join(x), np.uint32).reshape(len(a), -1) for x in (a, b))
+            kept[_alike(left, right, threshold, miss)] = True
         return pd.Series(kept)
 
     return plausible
 
 
+def _apart(threshold: float, miss: float):
+    """Pairs of two blocks that lie in different components and may be similar."""
+
+    def apart(batches):
+        for part in batches:
+            found = []
+            for row in range(part.num_rows):
+                (ids, groups, signs), (other_ids, other_groups, other_signs) = (
+                    (
+                        block.field("doc_id").to_numpy(),
+                        block.field("component").to_numpy(),
+                        np.frombuffer(b"".join(block.field("signature").to_pylist()), np.uint32).reshape(len(block), -1),
+                    )
+                    for block in (part.column(c)[row].values for c in ("outside", "block"))
+                )
+                for i in range(len(ids)):
+                    rest = np.flatnonzero(other_groups != groups[i])
+                    near = rest[_alike(np.broadcast_to(signs[i], (len(rest), signs.shape[1])), other_signs[rest], threshold, miss)]
+                    found.append(np.stack([np.minimum(other_ids[near], ids[i]), np.maximum(other_ids[near], ids[i])]))
+            a, b = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return apart
+
+
+def _between_components(pairs: DataFrame, links: DataFrame, signatures: DataFrame, threshold: float, miss: float) -> DataFrame:
+    """Pairs (a, b) still to verify: of one family, in different components, perhaps similar."""
+    families = connected_components(pairs).withColumnRenamed("component", "family")
+    labels = connected_components(links)
+    placed = families.join(labels, "node", "left").select(F.col("node").alias("doc_id"), "family", F.coalesce("component", "node").alias("component"))
+    placed = cut_lineage(placed, "families")
+    parts = placed.groupBy("family", "component").agg(F.count("*").alias("n"))
+    mains = parts.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("size"))
+    mains = mains.where("parts > 1 and size > 2")
+    blocks = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK)).alias("number")
+    members = placed.join(mains, "family").join(signatures.select("doc_id", "signature"), "doc_id").select("*", blocks)
+    gather = lambda rows, name: rows.groupBy("family", "number").agg(F.collect_list(F.struct("doc_id", "component", "signature")).alias(name)).drop("number")
+    both = gather(members.where("component <> main"), "outside").join(gather(members, "block"), "family").select("outside", "block")
+    return both.mapInArrow(_apart(threshold, miss), "a bigint, b bigint").distinct().join(pairs, ["a", "b"], "left_anti")
+
+
 def _sets(width: int):
     def sets(batches):
         for part, data, offsets in text_chunks(batches):
@@ -130,7 +176,7 @@ def _verified(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, width:
     likely = (
         pairs.join(of(signatures, "a", "signature"), "a")
         .join(of(signatures, "b", "signature"), "b")
-        .where(_plausible(percent / 100, miss, BATCH)("signature_a", "signature_b"))
+        .where(_plausible(percent / 100, miss)("signature_a", "signature_b"))
         .select("a", "b")
     )
     likely = cut_lineage(likely, "likely-pairs")
@@ -175,26 +221,10 @@ def near_duplicates(
 
     to_head = banded.where("doc_id > head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
     to_last = banded.where("doc_id < last").select(F.col("doc_id").alias("a"), F.col("last").alias("b"))
-    pairs = to_head.unionByName(to_last).distinct()
+    pairs = cut_lineage(to_head.unionByName(to_last).distinct(), "pairs")
     links = cut_lineage(_verified(pairs, signatures, texts, width, percent, miss), "links")
 
-    labels = connected_components(links)
-    labelled = (
-        banded.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    )
-    labelled = cut_lineage(labelled, "labelled")
-    mixed = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = mixed.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    open_ = labelled.join(main.where("parts > 1"), "band")
-    outside = open_.where("component <> main").select("band", F.col("doc_id").alias("x"), F.col("component").alias("of_x"))
-    rest = (
-        outside.join(open_.select("band", "doc_id", "component"), "band")
-        .where("component <> of_x")
-        .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
+    rest = cut_lineage(_between_components(pairs, links, signatures, percent / 100, miss), "pairs")
     more = cut_lineage(_verified(rest, signatures, texts, width, percent, miss), "links")
     labels = connected_components(links.unionByName(more)).withColumnRenamed("node", "class_id")
     component = F.coalesce("component", "class_id", "doc_id")
