@@ -68,7 +68,7 @@ def _sketches(width: int, bands: int, rows: int):
                     pa.array(sizes, pa.int64()),
                     pa.array(digest[0].view(np.int64)),
                     pa.array(digest[1].view(np.int64)),
-                    pa.array([s.tobytes() for s in signature], pa.binary()),
+                    pa.array([s.tobytes() for s in (signature >> np.uint32(16)).astype(np.uint16)], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(band.ravel().view(np.int64))),
                 ],
                 ["doc_id", "n_shingles", "digest", "digest2", "signature", "bands"],
@@ -108,7 +108,7 @@ def _plausible(threshold: float, miss: float):
     def plausible(a: pd.Series, b: pd.Series) -> pd.Series:
         kept = np.zeros(len(a), bool)
         if len(a):
-            left, right = (np.frombuffer(b"".join(x), np.uint32).reshape(len(a), -1) for x in (a, b))
+            left, right = (np.frombuffer(b"".join(x), np.uint16).reshape(len(a), -1) for x in (a, b))
             kept[_alike(left, right, threshold, miss)] = True
         return pd.Series(kept)
 
@@ -126,7 +126,7 @@ def _apart(threshold: float, miss: float):
                     (
                         block.field("doc_id").to_numpy(),
                         block.field("component").to_numpy(),
-                        np.frombuffer(b"".join(block.field("signature").to_pylist()), np.uint32).reshape(len(block), -1),
+                        np.frombuffer(b"".join(block.field("signature").to_pylist()), np.uint16).reshape(len(block), -1),
                     )
                     for block in (part.column(c)[row].values for c in ("outside", "block"))
                 )
@@ -170,20 +170,21 @@ def _sets(width: int):
     return sets
 
 
-def _verified(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, width: int, percent: int, miss: float) -> DataFrame:
+def _likely(pairs: DataFrame, signatures: DataFrame, percent: int, miss: float) -> DataFrame:
+    """The pairs (a, b) whose signatures leave hope."""
+    of = lambda key: signatures.select(F.col("doc_id").alias(key), F.col("signature").alias(f"signature_{key}"))
+    both = pairs.join(of("a"), "a").join(of("b"), "b")
+    return both.where(_plausible(percent / 100, miss)("signature_a", "signature_b")).select("a", "b")
+
+
+def _verified(likely: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
-    of = lambda table, key, value: table.select(F.col("doc_id").alias(key), F.col(value).alias(f"{value}_{key}"))
-    likely = (
-        pairs.join(of(signatures, "a", "signature"), "a")
-        .join(of(signatures, "b", "signature"), "b")
-        .where(_plausible(percent / 100, miss)("signature_a", "signature_b"))
-        .select("a", "b")
-    )
     likely = cut_lineage(likely, "likely-pairs")
-    ends = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ends = likely.select(F.col("a").alias("doc_id")).unionByName(likely.select(F.col("b").alias("doc_id"))).distinct()
     sets = texts.join(ends, "doc_id", "left_semi").select("doc_id", "text")
     sets = cut_lineage(sets.mapInArrow(_sets(width), "doc_id bigint, members array<bigint>"), "shingle-sets")
-    both = likely.join(of(sets, "a", "members"), "a").join(of(sets, "b", "members"), "b")
+    of = lambda key: sets.select(F.col("doc_id").alias(key), F.col("members").alias(f"members_{key}"))
+    both = likely.join(of("a"), "a").join(of("b"), "b")
     common = F.size(F.array_intersect("members_a", "members_b")).cast("bigint")
     union = F.size("members_a") + F.size("members_b") - common
     return both.where(common * 100 >= union * percent).select("a", "b")
@@ -222,10 +223,10 @@ def near_duplicates(
     to_head = banded.where("doc_id > head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
     to_last = banded.where("doc_id < last").select(F.col("doc_id").alias("a"), F.col("last").alias("b"))
     pairs = cut_lineage(to_head.unionByName(to_last).distinct(), "pairs")
-    links = cut_lineage(_verified(pairs, signatures, texts, width, percent, miss), "links")
+    links = cut_lineage(_verified(_likely(pairs, signatures, percent, miss), texts, width, percent), "links")
 
-    rest = cut_lineage(_between_components(pairs, links, signatures, percent / 100, miss), "pairs")
-    more = cut_lineage(_verified(rest, signatures, texts, width, percent, miss), "links")
+    rest = _between_components(pairs, links, signatures, percent / 100, miss)
+    more = cut_lineage(_verified(rest, texts, width, percent), "links")
     labels = connected_components(links.unionByName(more)).withColumnRenamed("node", "class_id")
     component = F.coalesce("component", "class_id", "doc_id")
     return members.join(labels, "class_id", "left").select(
