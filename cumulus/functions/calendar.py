@@ -12,14 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A day label of the global feed: month/day/two-digit year.
-DAY_LABEL_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"
+DAY_LABEL_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"
 
 # ISO-8601 local date-time, optionally with a fraction and a zone (Z, +hh:mm or -hh:mm).
 REPORT_TIME_SHAPE = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
+ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+
 MILLIS_PER_DAY = 86_400_000
 
 
@@ -34,7 +36,7 @@ def report_wall_time(text: Column) -> Column:
     The zone suffix is ignored on purpose: a report is filed under the local day it names.
     NULL when the text lacks the shape or names an impossible date or time.
     """
-    return F.when(text.rlike(REPORT_TIME_SHAPE), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+    return F.when(text.rlike(REPORT_TIME_SHAPE), F.regexp_replace(text, ZONE_SUFFIX, "").try_cast("timestamp_ntz"))
 
 
 def iso_week_label(day: Column) -> Column:

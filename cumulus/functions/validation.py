@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole number: optional minus sign, then ASCII digits, nothing else.
-WHOLE_NUMBER = r"^-?[0-9]+$"
+WHOLE_NUMBER = r"\A-?[0-9]+\z"
 
 # Decimal number: optional sign, digits with an optional fraction (or a bare fraction).
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"

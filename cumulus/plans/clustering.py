@@ -13,6 +13,8 @@ determined; ``lloyd_pass`` reports a single pass of it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def monthly_top(spark: SparkSession, source: str) -> DataFrame:
 
 
 def initial_centroid_draws_of(top: DataFrame, seed: int = NAIVE_SEED) -> DataFrame:
-    return kmeans.draw_starts(top, GROUP, SERIES, "trend", seed=seed)
+    return kmeans.draw_starts(top, GROUP, SERIES, "trend", seed=seed, order_by=order_by)
 
 
 def initial_centroid_draws(spark: SparkSession, source: str, seed: int = NAIVE_SEED) -> DataFrame:
@@ -82,6 +84,10 @@ def cluster_centres(spark: SparkSession, source: str) -> DataFrame:
     return cluster_centres_of(monthly_clusters_fixed_init(spark, source))
 
 
+# Fixes the order of a month's 50 rows, so that reruns and other partitionings give the same clusters.
+ROW_ORDER = ("trend", *SERIES)
+
+
 def naive_clusters_of(top: DataFrame, seed: int = NAIVE_SEED) -> DataFrame:
     points = kmeans.group_points(top, GROUP, "trend")
     starts = kmeans.starts_from_draws(points, initial_centroid_draws_of(top, seed), GROUP, "trend")
@@ -89,8 +95,8 @@ def naive_clusters_of(top: DataFrame, seed: int = NAIVE_SEED) -> DataFrame:
     return rows.select(*OUT_COLUMNS)
 
 
-def fitted_clusters_of(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    clustered, centres = kmeans.fit_kmeans(rows.select(GROUP, "trend", *SERIES), GROUP, "trend", seed=seed)
+def fitted_clusters_of(rows: DataFrame, seed: int, order_by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    clustered, centres = kmeans.fit_kmeans(rows.select(GROUP, "trend", *SERIES), GROUP, "trend", seed=seed, order_by=order_by)
     return clustered.select(*OUT_COLUMNS), centres
 
 
@@ -98,9 +104,9 @@ def clusters_of(top: DataFrame, method: str) -> DataFrame:
     if method == "naive":
         return naive_clusters_of(top)
     if method == "mllib":
-        return fitted_clusters_of(top, MLLIB_SEED)[0]
+        return fitted_clusters_of(top, MLLIB_SEED, ROW_ORDER)[0]
     if method == "ml":
-        return fitted_clusters_of(top, ML_SEED)[0]
+        return fitted_clusters_of(top, ML_SEED, ROW_ORDER)[0]
     raise ValueError(f"unknown clustering method {method!r}; expected one of {', '.join(METHODS)}")
 
 

@@ -31,7 +31,7 @@ from ..functions.calendar import day_from_label
 from ..functions.validation import clean_state, decimal_in_range, unquote_name, valid_name, whole_number
 from ..operators import geo
 from ..operators.cleaning import first_failing_rule, header_line, latest_per_key
-from ..sources.feeds import CELL_TEXT, GLOBAL_COLUMNS, GLOBAL_TEXT_COLUMNS, LOCATION_TEXT, case_reports, spread
+from ..sources.feeds import CELL_TEXT, GLOBAL_COLUMNS, GLOBAL_TEXT_COLUMNS, LOCATION_TEXT, case_reports
 from ..sources.tables import read_table
 from ..session import cut_lineage
 from .geography import compact_gazetteer
@@ -88,41 +88,27 @@ def _location_columns() -> dict[str, Column]:
     }
 
 
-# A feed repeats each location and day label on hundreds of rows.  When the distinct locations
-# and labels are few enough to broadcast (checked on the written dictionaries), each is cleaned
-# once and rows pick up the result by a hash lookup; beyond that size every row is cleaned.
-DICTIONARY_LIMIT = 2_000_000
-
-
-def cleaning_dictionaries(raw: DataFrame, limit: int | None = None) -> tuple[DataFrame | None, DataFrame | None]:
-    """(locations, day labels), each cleaned once and written; either is None when it exceeds
-    ``limit`` entries, and those values are then cleaned on every row instead.  Locations carry
-    ``loc_ok`` (country and coordinates pass); day labels carry ``with_valid_location`` (the label
-    occurs on a row whose location passes), which fixes the table's day span without another pass
-    over the rows."""
-    limit = DICTIONARY_LIMIT if limit is None else limit
+# A feed repeats each location and day label on hundreds of rows, so each is cleaned once and the
+# rows pick up the result by a join, whose kind Spark chooses by the dictionaries' bytes.
+def cleaning_dictionaries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(locations, day labels), each cleaned once and written.  Locations carry ``loc_ok`` (country
+    and coordinates pass); day labels carry ``with_valid_location`` (the label occurs on a row whose
+    location passes), which fixes the table's day span."""
     locations = raw.select(*LOCATION_TEXT).distinct().withColumns(_location_columns())
     locations = locations.withColumn(
         "loc_ok", valid_name(F.col("c_country")) & F.col("c_lat").isNotNull() & F.col("c_lon").isNotNull()
     )
     locations = cut_lineage(locations, "clean-locations")
-    if locations.count() > limit:
-        locations = None
-    if locations is not None:
-        flags = locations.select(*[F.col(c).alias(f"_{c}") for c in LOCATION_TEXT], "loc_ok")
-        cond = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOCATION_TEXT]
-        labels = (
-            raw.select("day", *LOCATION_TEXT)
-            .join(F.broadcast(flags), cond, "left")
-            .groupBy("day")
-            .agg(F.max(F.coalesce("loc_ok", F.lit(False))).alias("with_valid_location"))
-        )
-    else:
-        labels = raw.select("day").distinct().withColumn("with_valid_location", F.lit(None).cast("boolean"))
-    days = cut_lineage(labels.withColumn("c_day", day_from_label(F.col("day"))), "clean-days")
-    if days.count() > limit:
-        days = None
-    return locations, days
+    flags = locations.select(*[F.col(c).alias(f"_{c}") for c in LOCATION_TEXT], "loc_ok")
+    cond = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOCATION_TEXT]
+    labels = (
+        raw.select("day", *LOCATION_TEXT)
+        .distinct()
+        .join(flags, cond, "left")
+        .groupBy("day")
+        .agg(F.max(F.coalesce("loc_ok", F.lit(False))).alias("with_valid_location"))
+    )
+    return locations, cut_lineage(labels.withColumn("c_day", day_from_label(F.col("day"))), "clean-days")
 
 
 def series_from_dictionaries(dictionaries: tuple[DataFrame, DataFrame]) -> DataFrame:
@@ -145,33 +131,20 @@ def series_from_dictionaries(dictionaries: tuple[DataFrame, DataFrame]) -> DataF
 
 
 def series_and_dictionaries(raw: DataFrame):
-    """(series list, dictionaries) for a feed.  Without a location dictionary the series list
-    takes one more pass over the rows."""
+    """(series list, dictionaries) for a feed."""
     dictionaries = cleaning_dictionaries(raw)
-    locations, days = dictionaries
-    if locations is None or days is None:
-        return series_list(valid_rows(raw, dictionaries)), dictionaries
     return series_from_dictionaries(dictionaries), dictionaries
 
 
-# Clean every value on its own row.
-NO_DICTIONARIES = (None, None)
-
-
 def _cleaned(raw: DataFrame, dictionaries=None) -> DataFrame:
-    """Raw rows with c_state, c_country, c_lat, c_lon, c_day, looked up in the dictionaries when
-    present (they are built from ``raw`` when not given) and computed per row otherwise."""
+    """Raw rows with c_state, c_country, c_lat, c_lon, c_day, looked up in the dictionaries (built
+    from ``raw`` when not given)."""
     locations, days = cleaning_dictionaries(raw) if dictionaries is None else dictionaries
-    if locations is None:
-        df = raw.withColumns(_location_columns())
-    else:
-        loc = locations.select(*[F.col(c).alias(f"_{c}") for c in LOCATION_TEXT], "c_state", "c_country", "c_lat", "c_lon")
-        cond = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOCATION_TEXT]
-        df = raw.join(F.broadcast(loc), cond, "left").drop(*[f"_{c}" for c in LOCATION_TEXT])
-    if days is None:
-        return df.withColumn("c_day", day_from_label(F.col("day")))
+    loc = locations.select(*[F.col(c).alias(f"_{c}") for c in LOCATION_TEXT], "c_state", "c_country", "c_lat", "c_lon")
+    cond = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOCATION_TEXT]
     day = days.select(F.col("day").alias("_day"), "c_day")
-    return df.join(F.broadcast(day), F.col("day").eqNullSafe(F.col("_day")), "left").drop("_day")
+    df = raw.join(loc, cond, "left").drop(*[f"_{c}" for c in LOCATION_TEXT])
+    return df.join(day, F.col("day").eqNullSafe(F.col("_day")), "left").drop("_day")
 
 
 def with_global_checks(raw: DataFrame, dictionaries=None) -> DataFrame:
@@ -224,23 +197,7 @@ def series_list(rows: DataFrame) -> DataFrame:
     return cut_lineage(out, "panel-series")
 
 
-# A series fed by at most this many raw locations reaches its task with at most this many rows
-# per day, so the merge of alike locations can run after the series shuffle without a
-# pre-merge (and without a third exchange).
-ALIKE_LIMIT = 64
-
-
-def _needs_premerge(dictionaries) -> bool:
-    """Whether some series may collect many raw locations (unknown without a location dictionary)."""
-    locations = None if dictionaries is None else dictionaries[0]
-    if locations is None:
-        return True
-    alike = _keyed(locations.where("loc_ok")).groupBy("c_state", "c_country", "lat_key", "lon_key").count()
-    most = alike.agg(F.max("count")).collect()[0][0]
-    return most is not None and most > ALIKE_LIMIT
-
-
-def _series_cells(rows: DataFrame, dictionaries=None, spread_input: bool = False) -> DataFrame:
+def _series_cells(rows: DataFrame, dictionaries=None) -> DataFrame:
     """One row per cleaned series and day, hash-partitioned by series.
 
     ``rows`` are deliveries with the feed's columns.  Their latest delivery per raw cell is kept
@@ -249,20 +206,16 @@ def _series_cells(rows: DataFrame, dictionaries=None, spread_input: bool = False
     shuffle).  ``value`` is the largest whole-number value among cells that clean alike (NULL when
     none is whole); ``raw_value`` its text."""
     feed = rows.select(*GLOBAL_COLUMNS)
-    cells = global_cells(spread(feed) if spread_input else feed)
+    cells = global_cells(feed)
     valid = valid_rows(cells, dictionaries)
     keyed = _keyed(valid).select(
         F.col("c_state").alias("s"), F.col("c_country").alias("c"), "lat_key", "lon_key", F.col("c_day").alias("d"), "confirmed"
     )
     best = F.max(F.struct(whole_number(F.col("confirmed")).alias("value"), F.col("confirmed").alias("text")))
     day_key = ["s", "c", "lat_key", "lon_key", "d"]
-    if _needs_premerge(dictionaries):
-        # Many raw locations may clean to one series: merge them per day with map-side combining
-        # first, so that series reaches its task as at most one row per day.
-        merged = keyed.groupBy(*day_key).agg(best.alias("b")).repartition("s", "c", "lat_key", "lon_key")
-    else:
-        by_series = keyed.repartition("s", "c", "lat_key", "lon_key")
-        merged = by_series.groupBy(*day_key).agg(best.alias("b"))
+    # Many raw locations may clean to one series: they are merged per day with map-side combining
+    # first, so that a series reaches its task as at most one row per day.
+    merged = keyed.groupBy(*day_key).agg(best.alias("b")).repartition("s", "c", "lat_key", "lon_key")
     return merged.select(
         F.col("s").alias("state"),
         F.col("c").alias("country"),
@@ -274,8 +227,7 @@ def _series_cells(rows: DataFrame, dictionaries=None, spread_input: bool = False
     )
 
 
-def repaired_series(rows: DataFrame, series: DataFrame | None = None, dictionaries=None,
-                    spread_input: bool = False) -> DataFrame:
+def repaired_series(rows: DataFrame, series: DataFrame | None = None, dictionaries=None) -> DataFrame:
     """Present cells of every series with repair columns, before missing days are generated.
 
     Columns: series KEY, day, value, raw_value, repaired (running maximum of whole values, which
@@ -287,7 +239,7 @@ def repaired_series(rows: DataFrame, series: DataFrame | None = None, dictionari
     elif dictionaries is None:
         dictionaries = cleaning_dictionaries(rows)
     span = series.select(F.struct(F.min("first_day").alias("first"), F.max("last_day").alias("last"))).scalar()
-    cells = _series_cells(rows, dictionaries, spread_input)
+    cells = _series_cells(rows, dictionaries)
     w = Window.partitionBy(*KEY).orderBy("day")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     repaired = F.max("value").over(running)
@@ -311,11 +263,11 @@ def series_continents(series: DataFrame, places: DataFrame, country_continents:
 
 
 def panel_from_rows(rows: DataFrame, series: DataFrame, places: DataFrame, country_continents: DataFrame,
-                    dictionaries=None, spread_input: bool = False) -> DataFrame:
+                    dictionaries=None) -> DataFrame:
     """The daily panel of the series in ``rows`` (deliveries with the feed's columns); ``series`` is
     the series list of the whole table and fixes the day span.  ``spread_input`` marks ``rows`` as
     a plain scan of the feed that may be spread (see ``sources.feeds.spread``)."""
-    present = repaired_series(rows, series, dictionaries, spread_input).where("keep")
+    present = repaired_series(rows, series, dictionaries).where("keep")
     located = present.join(series_continents(series, places, country_continents), list(KEY), "left")
     days = located.select(
         "state",
@@ -334,14 +286,14 @@ def panel_from_rows(rows: DataFrame, series: DataFrame, places: DataFrame, count
     )
 
 
-def prepare_panel(raw: DataFrame, places: DataFrame, country_continents: DataFrame, spread_input: bool = False) -> DataFrame:
+def prepare_panel(raw: DataFrame, places: DataFrame, country_continents: DataFrame) -> DataFrame:
     """The daily panel: state, country, lat, lon, continent, day, new_cases.
 
     The continent table is per series (a small side); it joins the daily rows on the series key,
     which they are already partitioned by, so only the small side is shuffled.
     """
     series, dictionaries = series_and_dictionaries(raw)
-    return panel_from_rows(raw, series, places, country_continents, dictionaries, spread_input)
+    return panel_from_rows(raw, series, places, country_continents, dictionaries)
 
 
 def prepare_global_panel(spark: SparkSession, source: str) -> DataFrame:
@@ -350,7 +302,6 @@ def prepare_global_panel(spark: SparkSession, source: str) -> DataFrame:
         case_reports(spark, source),
         compact_gazetteer(spark, source),
         read_table(spark, source, "country_continents"),
-        spread_input=True,
     )
 
 

@@ -34,19 +34,6 @@ LOCATION_TEXT = ("state", "country", "lat", "lon")
 CELL_TEXT = (*LOCATION_TEXT, "day")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a feed stored in fewer splits than the cluster has task slots.
-
-    A feed written as one large Parquet row group is read by a single task, which would then
-    also do all map-side parsing and pre-aggregation alone.  Such a scan is redistributed
-    round-robin first; a feed already stored in many splits (the normal case at scale) is left
-    as it is, so no extra shuffle is added there."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def national_reports(spark: SparkSession, source: str) -> DataFrame:
     """The national feed as text, all seven columns."""
     return read_table(spark, source, NATIONAL_FEED, NATIONAL_SCHEMA)

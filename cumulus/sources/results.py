@@ -107,6 +107,10 @@ def load_keyed(spark: SparkSession, table: str, incoming: DataFrame, keys: Seque
     return spark.read.parquet(path)
 
 
+# Stands for NULL in exported text; an empty name is written as two quotes.
+NULL_TEXT = r"\N"
+
+
 def export_csv(df: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[str], header: bool = True) -> None:
     """Export a result as comma-separated text in a fixed field order, one file, with a header line
     for weekly and ranking results.  Quoting keeps names with commas or quotes intact."""
@@ -118,8 +122,10 @@ def export_csv(df: DataFrame, path: str, columns: Sequence[str], order_by: Seque
         .option("header", str(header).lower())
         .option("quoteAll", "false")
         .option("escape", '"')
-        .option("nullValue", None)
+        .option("nullValue", NULL_TEXT)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
@@ -135,6 +141,9 @@ def load_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
         .option("header", str(header).lower())
         .option("mode", "FAILFAST")
         .option("escape", '"')
+        .option("nullValue", NULL_TEXT)
+        .option("emptyValue", "")
+        .option("multiLine", "true")
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )

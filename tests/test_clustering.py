@@ -116,3 +116,10 @@ def test_methods_keep_rows_and_nearest_centre(spark, top, method):
 def test_unknown_method_fails(spark, sf001):
     with pytest.raises(ValueError):
         clustering.monthly_trend_clusters(spark, sf001, "kmedoids")
+
+
+def test_fitted_clusters_do_not_depend_on_partitioning(spark, sf0001):
+    top = clustering.monthly_top(spark, sf0001).cache()
+    for method in ("mllib", "ml"):
+        first, again = clustering.clusters_of(top, method), clustering.clusters_of(top.repartition(7), method)
+        assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0

@@ -86,29 +86,12 @@ def test_small_panel_by_hand(spark):
     }
 
 
-def test_per_row_cleaning_equals_dictionary_cleaning(spark, odd, monkeypatch):
-    with_dictionaries = global_panel.prepare_global_panel(spark, odd)
-    monkeypatch.setattr(global_panel, "DICTIONARY_LIMIT", 0)
-    assert global_panel.cleaning_dictionaries(global_panel.case_reports(spark, odd), limit=0) == (None, None)
-    per_row = global_panel.prepare_global_panel(spark, odd)
-    assert with_dictionaries.exceptAll(per_row).count() == 0
-    assert per_row.exceptAll(with_dictionaries).count() == 0
-
-
-def test_day_dictionary_alone_gives_the_same_panel(spark, sf001, monkeypatch):
-    raw = global_panel.case_reports(spark, sf001).where("day in ('1/22/20', '1/23/20', '1/24/20', 'day')")
-    places = global_panel.compact_gazetteer(spark, sf001)
-    continents = global_panel.read_table(spark, sf001, "country_continents")
-    locations = raw.select("state", "country", "lat", "lon").distinct().count()
-    labels = raw.select("day").distinct().count()
-    assert labels < locations
-    expected = global_panel.prepare_panel(raw, places, continents)
-    monkeypatch.setattr(global_panel, "DICTIONARY_LIMIT", labels)
-    locs, days = global_panel.cleaning_dictionaries(raw)
-    assert locs is None and days is not None
-    got = global_panel.prepare_panel(raw, places, continents)
-    assert got.count() > 0
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+def test_dictionaries_clean_like_the_column_rules(spark, odd):
+    raw = global_panel.case_reports(spark, odd)
+    looked_up = global_panel._cleaned(raw)
+    per_row = raw.withColumns(global_panel._location_columns()).withColumn("c_day", global_panel.day_from_label(F.col("day")))
+    per_row = per_row.select(*looked_up.columns)
+    assert looked_up.exceptAll(per_row).count() == 0 and per_row.exceptAll(looked_up).count() == 0
 
 
 def test_panel_ignores_row_order_and_partitioning(spark, odd):
@@ -119,10 +102,3 @@ def test_panel_ignores_row_order_and_partitioning(spark, odd):
     a = global_panel.prepare_panel(raw, places, continents)
     b = global_panel.prepare_panel(shuffled, places.repartition(3), continents)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_premerged_plan_gives_the_same_panel(spark, odd, monkeypatch):
-    expected = global_panel.prepare_global_panel(spark, odd)
-    monkeypatch.setattr(global_panel, "ALIKE_LIMIT", 0)
-    got = global_panel.prepare_global_panel(spark, odd)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

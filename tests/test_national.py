@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cumulus.plans import national
 from tests.oracle import assert_same_rows, duckdb_frame
@@ -67,3 +68,11 @@ def test_suffixes_and_corrections(spark):
     raw = spark.createDataFrame([(t, "A", r, s) for t, r, s in rows], "report_time string, area string, recovered string, swabs string")
     got = sorted((str(r.day), r.healed, r.swabs) for r in national.national_daily(raw).collect())
     assert got == [("2020-03-01", 1, 10), ("2020-03-02", 2, 15)]
+
+
+def test_line_breaks_fail_the_rules_and_fractions_of_a_second_count(spark):
+    from cumulus.functions import calendar, validation
+
+    rows = spark.createDataFrame([("12\n", "2020-03-01T18:00:00.900+01:00"), ("-12", "2020-03-01T18:00:00\n")], "n string, t string")
+    got = rows.select(validation.whole_number(F.col("n")), calendar.report_wall_time(F.col("t")).cast("string")).collect()
+    assert [tuple(r) for r in got] == [(None, "2020-03-01 18:00:00.9"), (-12, None)]

@@ -125,3 +125,12 @@ def test_weekly_metric_series_range(spark, sf001):
     for r in got:
         assert all(1582156800000 <= p.time_ms <= 1590969600000 for p in r.datapoints)
         assert [p.time_ms for p in r.datapoints] == sorted(p.time_ms for p in r.datapoints)
+
+
+def test_text_export_then_load_is_the_identity(spark, tmp_path):
+    names = ["", None, " lead", "trail ", "a, b", 'say "x"', "two\nlines", r"back\slash"]
+    rows = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "n int, name string")
+    for header in (True, False):
+        path = str(tmp_path / f"header-{header}")
+        sinks.export_csv(rows, path, ["n", "name"], ["n"], header=header)
+        assert [r.name for r in sinks.load_csv(spark, path, rows.schema, header=header).orderBy("n").collect()] == names
