@@ -82,6 +82,13 @@ def series_summary(spark: SparkSession, source: str) -> DataFrame:
     return stats.series_summary(prepare_global_panel(spark, source), SERIES)
 
 
+def continent_daily_totals(spark: SparkSession, source: str) -> DataFrame:
+    """New cases per continent and day over all series.  The panel has a row for every series and
+    day, so quiet days stay, with 0."""
+    panel = prepare_global_panel(spark, source)
+    return panel.groupBy("continent", "day").agg(F.sum("new_cases").alias("new_cases"))
+
+
 # ---------------------------------------------------------------- weekly statistics
 
 

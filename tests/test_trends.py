@@ -82,3 +82,11 @@ def test_quantiles_are_members_within_rank_tolerance(spark, panels):
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             tolerance = max(1, 0.01 * len(values))
             assert any(abs(p - exact) <= tolerance for p in positions)
+
+
+def test_continent_totals_add_up_to_the_panel(spark, odd):
+    panel = global_panel.prepare_global_panel(spark, odd).cache()
+    totals = trends.continent_daily_totals(spark, odd).cache()
+    by_day = lambda df: {r.day: r.n for r in df.groupBy("day").agg(F.sum("new_cases").alias("n")).collect()}
+    assert by_day(totals) == by_day(panel)
+    assert totals.count() == panel.select("continent").distinct().count() * panel.select("day").distinct().count()
