@@ -9,7 +9,7 @@ from math import log10
 
 import pytest
 
-from cumulus.llm import decontamination, language, language_model, lines, minhash, mixing, passages, quality, rules, suffixes
+from cumulus.llm import components, decontamination, language, language_model, lines, minhash, mixing, passages, quality, rules, suffixes
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
 ODD = [None, "", " \n\t ", "a", "Ünï cödé", "x\x0b\x0cy z", "same same " * 60, "1 2 3 4 5"]
@@ -65,6 +65,19 @@ def test_near_duplicates_match_all_pairs(docs):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_components_take_their_smallest_node(spark):
+    draw = random.Random(8)
+    links = [(draw.randint(0, 150), draw.randint(0, 150)) for _ in range(90)]
+    links += [(200 + i, 201 + i) for i in range(40)] + [(300, 400 + i) for i in range(30)] + [(500, 500)]
+    want = {n: n for a, b in links if a != b for n in (a, b)}
+    for _ in want:
+        for a, b in links:
+            if a != b:
+                want[a] = want[b] = min(want[a], want[b])
+    got = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    assert len(got) == len(want) and {r.node: r.component for r in got} == want
+
+
 def test_repeated_bytes_match_a_scan(docs):
     seen, want = set(), {}
     for i, text in enumerate(_corpus()):
