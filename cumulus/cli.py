@@ -2,8 +2,10 @@
 
     python -m cumulus JOB SOURCE_FOLDER OUTPUT_FOLDER [--method naive|mllib|ml]
 
-Every job of the table below reads the input tables in SOURCE_FOLDER and writes its result as
-Parquet to OUTPUT_FOLDER (replacing it).  ``monthly_trend_clusters`` needs ``--method``; an
+Every job of the tables below reads the input tables in SOURCE_FOLDER and writes its result to
+OUTPUT_FOLDER (replacing it).  Most write plain Parquet.  ``WRITERS`` lay out their own files: results
+sorted in one file, statistics with their ranking beside them, one folder per month.  ``TABLES``
+write dashboard rows with their column descriptors.  ``monthly_trend_clusters`` needs ``--method``; an
 unknown method or job name fails before anything is read or written.  ``daily_refresh`` writes its
 whole set of tables under OUTPUT_FOLDER.
 """
@@ -16,13 +18,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .operators import exports
 from .plans import clustering, dashboards, geography, global_panel, merge, national, refresh, results, trends
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "read_national_feed": national.read_national_feed,
     "national_feed_rejects": national.national_feed_rejects,
     "prepare_national_series": national.prepare_national_series,
-    "national_weekly_means": national.national_weekly_means,
     "read_global_feed": global_panel.read_global_feed,
     "revised_cells": global_panel.revised_cells,
     "global_feed_rejects": global_panel.global_feed_rejects,
@@ -34,12 +36,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "nearest_place": geography.nearest_place,
     "geocode_locations": geography.geocode_locations,
     "trend_ranking_all": trends.trend_ranking_all,
-    "top_trending_locations": trends.top_trending_locations,
     "top_series_history": trends.top_series_history,
     "trend_diagnostics": trends.trend_diagnostics,
     "series_summary": trends.series_summary,
     "weekly_location_totals": trends.weekly_location_totals,
-    "continent_weekly_stats": trends.continent_weekly_stats,
     "continent_weekly_stats_all": trends.continent_weekly_stats_all,
     "approx_weekly_total_quantiles": trends.approx_weekly_total_quantiles,
     "monthly_trends": trends.monthly_trends,
@@ -48,11 +48,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "lloyd_pass": clustering.lloyd_pass,
     "monthly_clusters_fixed_init": clustering.monthly_clusters_fixed_init,
     "cluster_centres": clustering.cluster_centres,
-    "monthly_trend_clusters_all": clustering.monthly_trend_clusters_all,
     "weekly_metric_series": dashboards.weekly_metric_series,
-    "weekly_means_table_export": dashboards.weekly_means_table_export,
-    "continent_table_export": dashboards.continent_table_export,
-    "cluster_table_export": dashboards.cluster_table_export,
     "cluster_map_keys": dashboards.cluster_map_keys,
     "cluster_map_series": dashboards.cluster_map_series,
     "cluster_map_locations": dashboards.cluster_map_locations,
@@ -62,11 +58,31 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "merge_late_reports": merge.merge_late_reports,
 }
 
+# Jobs that take the output folder and write it themselves.
+WRITERS: dict[str, Callable[..., DataFrame]] = {
+    "national_weekly_means": national.national_weekly_means,
+    "top_trending_locations": trends.top_trending_locations,
+    "continent_weekly_stats": trends.continent_weekly_stats,
+    "monthly_trend_clusters_all": clustering.monthly_trend_clusters_all,
+    "daily_refresh": refresh.daily_refresh,
+}
+
+# Dashboard tables: column descriptors and rows, and the order of a row's cells.
+TABLES: dict[str, tuple[Callable[..., tuple[list[dict], DataFrame]], tuple[str, ...]]] = {
+    "weekly_means_table_export": (dashboards.weekly_means_table, dashboards.WEEKLY_MEANS_COLUMNS),
+    "continent_table_export": (dashboards.continent_table, tuple(trends.STATS_COLUMNS)),
+    "cluster_table_export": (dashboards.cluster_table, dashboards.CLUSTER_TABLE_COLUMNS),
+}
+
 
 def run(spark: SparkSession, job: str, source: str, output: str, method: str | None = None) -> DataFrame:
     """Run ``job`` on the tables in ``source`` and write its result to ``output``."""
-    if job == "daily_refresh":
-        return refresh.daily_refresh(spark, source, output)
+    if job in WRITERS:
+        return WRITERS[job](spark, source, output=output)
+    if job in TABLES:
+        table, columns = TABLES[job]
+        exports.write_table_export(*table(spark, source), columns, output)
+        return spark.read.json(f"{output}/rows")
     if job == "monthly_trend_clusters":
         if method is None:
             raise ValueError("monthly_trend_clusters needs --method")
@@ -80,7 +96,7 @@ def run(spark: SparkSession, job: str, source: str, output: str, method: str | N
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cumulus", description="Run one cumulus job by name.")
-    parser.add_argument("job", choices=sorted([*JOBS, "daily_refresh", "monthly_trend_clusters"]))
+    parser.add_argument("job", choices=sorted([*JOBS, *WRITERS, *TABLES, "monthly_trend_clusters"]))
     parser.add_argument("source")
     parser.add_argument("output")
     parser.add_argument("--method", choices=clustering.METHODS)

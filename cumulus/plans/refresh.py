@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import exports
 from ..sources.feeds import case_reports, national_reports
-from ..sources.results import load_keyed, read_snapshot, write_partitioned, write_result
+from ..sources.results import load_keyed, read_snapshot, write_partitioned, write_result, write_snapshot
 from ..sources.tables import read_table
 from ..session import scratch_path
 from . import clustering, dashboards, global_panel, national, results, trends
@@ -56,7 +56,7 @@ def daily_refresh(spark: SparkSession, source: str, output: str | None = None) -
     statistics = save("statistics", statistics.select(*trends.STATS_COLUMNS), order_by=["continent", "week_year"])
     ranking = save("ranking", ranking, order_by=["rank"])
     load_keyed(spark, f"{output}/tables/statistics", statistics, ["continent", "week_year"])
-    load_keyed(spark, f"{output}/tables/ranking", ranking, list(trends.SERIES))
+    write_snapshot(ranking, f"{output}/tables/ranking")  # as a whole: locations that left the ranking go
     written += [("tables/statistics", f"{output}/tables/statistics"), ("tables/ranking", f"{output}/tables/ranking")]
     results.export_result(statistics, f"{output}/exports/statistics", "statistics", trends.STATS_COLUMNS, ["continent", "week_year"])
     results.export_result(ranking, f"{output}/exports/ranking", "ranking",
@@ -66,7 +66,7 @@ def daily_refresh(spark: SparkSession, source: str, output: str | None = None) -
     top = save("monthly_top", trends.monthly_top_trends_of(panel))
     for method in clustering.METHODS:
         clustered = save(f"clusters/{method}", clustering.clusters_of(top, method), partition_by=[clustering.GROUP])
-        load_keyed(spark, f"{output}/tables/clusters_{method}", clustered, [clustering.GROUP, *trends.SERIES])
+        load_keyed(spark, f"{output}/tables/clusters_{method}", clustered, [clustering.GROUP])
         written.append((f"tables/clusters_{method}", f"{output}/tables/clusters_{method}"))
         results.export_result(clustered, f"{output}/exports/clusters_{method}", "clusters",
                               clustering.OUT_COLUMNS, [clustering.GROUP, "cluster_id", "country", "state"])

@@ -1,3 +1,5 @@
+import glob
+import json
 import tempfile
 
 import pytest
@@ -11,6 +13,28 @@ def test_run_writes_the_result(spark, sf0001):
     assert written.count() == spark.read.parquet(out).count() > 0
 
 
+def test_results_come_sorted_in_one_file(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="cli-", dir="/tmp") + "/weekly"
+    cli.run(spark, "national_weekly_means", sf0001, out)
+    assert len(glob.glob(f"{out}/part-*")) == 1
+    keys = [(r.area, r.week_year) for r in spark.read.parquet(out).collect()]
+    assert keys == sorted(keys)
+
+
+def test_statistics_come_with_their_ranking(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="cli-", dir="/tmp") + "/stats"
+    written = cli.run(spark, "continent_weekly_stats", sf0001, out)
+    ranks = [r["rank"] for r in spark.read.parquet(f"{out}/ranking").collect()]
+    assert written.count() > 0 and ranks == list(range(1, len(ranks) + 1))
+
+
+def test_dashboard_tables_come_with_their_columns(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="cli-", dir="/tmp") + "/table"
+    rows = cli.run(spark, "weekly_means_table_export", sf0001, out).collect()
+    columns = json.loads(spark.read.text(f"{out}/columns").first()[0])["columns"]
+    assert rows and all(len(json.loads(r.cells)) == len(columns) for r in rows)
+
+
 def test_unknown_names_fail_before_writing(spark, sf0001):
     out = tempfile.mkdtemp(prefix="cli-", dir="/tmp") + "/none"
     with pytest.raises(ValueError):
