@@ -1,9 +1,9 @@
 """Line deduplication by pairwise alignment.
 
-Lines that several documents hold lead to pairs of overlapping documents: each document is paired
-with the first holder of each such line.  The two are aligned by patience diff, which anchors on
-lines that are unique in both, and the common blocks go from the later document.  Pairs grow with
-the number of lines, however many documents share one, and the first holder of a line keeps it.
+Runs of lines that several documents hold lead to pairs of overlapping documents.  The two are
+aligned by patience diff, which anchors on lines that are unique in both, and the common blocks go
+from the later document.  Each document is paired with the first holder of each of its runs, which
+keeps them.
 """
 
 from __future__ import annotations
@@ -16,31 +16,64 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
-from cumulus.llm.text import run_hashes, split_words, text_chunks
+from cumulus.llm.text import mix, run_hashes, split_words, text_chunks
 from cumulus.session import cut_lineage
 from cumulus.sources.tables import read_table
 
-#: Words a line needs to lead to a pair, and words a common block needs to be deleted.
+#: Words a common block needs to be deleted, and a run of lines to lead to a pair.
 LEAST_WORDS = 5
 
 
-def _lines(batches):
-    """Per document a hash and the number of words of each of its lines, split at line feeds."""
-    for part, data, offsets in text_chunks(batches):
-        words = split_words(data, offsets)
-        feeds = np.flatnonzero(data == 10)
-        starts = np.sort(np.r_[offsets[:-1], feeds + 1])
-        ends = np.sort(np.r_[feeds, offsets[1:]])
-        counts = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
-        rows = np.r_[0, np.cumsum(np.diff(np.searchsorted(feeds, offsets)) + 1)].astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [
-                part.column("doc_id").cast(pa.int64()),
-                pa.ListArray.from_arrays(pa.array(rows), pa.array(run_hashes(data, starts, ends).view(np.int64))),
-                pa.ListArray.from_arrays(pa.array(rows), pa.array(counts.astype(np.int32))),
-            ],
-            ["doc_id", "lines", "words"],
-        )
+def line_runs(lines: np.ndarray, counts: np.ndarray, rows: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first line, last line, hash) of the shortest runs with ``least`` words from each line on and
+    up to each line; text i has the lines ``rows[i]:rows[i + 1]``.
+
+    Every line of a block with that many words is in such a run that lies within the block."""
+    total, line = np.r_[0, np.cumsum(counts)], np.arange(len(lines))
+    text = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+    onward = np.searchsorted(total, total[:-1] + least) - 1
+    upto = np.searchsorted(total, total[1:] - least, "right") - 1
+    on, up = onward < rows[text + 1], upto >= rows[text]
+    first, last = np.unique(np.stack([np.r_[line[on], upto[up]], np.r_[onward[on], line[up]]]), axis=1)
+    hashes, going = np.zeros(len(first), np.uint64), np.arange(len(first))
+    at = first.copy()
+    while len(going):
+        hashes[going] = mix(hashes[going] * np.uint64(31) + lines[at[going]])
+        at[going] += 1
+        going = going[at[going] <= last[going]]
+    return first, last, hashes
+
+
+def _lines(least: int):
+    """Per document a hash and the number of words of each of its lines, split at line feeds, and
+    its runs of lines with at least so many words."""
+
+    def lines(batches):
+        for part, data, offsets in text_chunks(batches):
+            words = split_words(data, offsets)
+            feeds = np.flatnonzero(data == 10)
+            starts = np.sort(np.r_[offsets[:-1], feeds + 1])
+            ends = np.sort(np.r_[feeds, offsets[1:]])
+            counts = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
+            rows = np.r_[0, np.cumsum(np.diff(np.searchsorted(feeds, offsets)) + 1)].astype(np.int32)
+            hashes = run_hashes(data, starts, ends)
+            first, last, runs = line_runs(hashes, counts, rows, least)
+            cuts = np.searchsorted(first, rows).astype(np.int32)
+            before = np.repeat(rows[:-1], np.diff(cuts))
+            per_text = lambda cuts, values: pa.ListArray.from_arrays(pa.array(cuts), pa.array(values))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("doc_id").cast(pa.int64()),
+                    per_text(rows, hashes.view(np.int64)),
+                    per_text(rows, counts.astype(np.int32)),
+                    per_text(cuts, runs.view(np.int64)),
+                    per_text(cuts, (first - before).astype(np.int32)),
+                    per_text(cuts, (last - before).astype(np.int32)),
+                ],
+                ["doc_id", "lines", "words", "run", "first_line", "last_line"],
+            )
+
+    return lines
 
 
 def patience_pairs(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -119,17 +152,24 @@ def deduplicate_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     that follow each other in both documents and hold at least ``least_words`` words together; it
     stays in the document with the smaller id.  A line repeated within one document is left alone.
     A NULL text stays NULL and counts one line, like an empty one."""
-    sequences = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sequences = cut_lineage(sequences.mapInArrow(_lines, "doc_id bigint, lines array<bigint>, words array<int>"), "lines")
-    held = sequences.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("x")).where(F.col("x.words") >= least_words)
-    held = held.select("doc_id", F.col("x.lines").alias("line"))
-    first = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = held.join(first.select("line", "first"), "line").where("doc_id > first").select("doc_id", "first").distinct()
-    early = sequences.select(F.col("doc_id").alias("first"), F.col("lines").alias("early_lines"))
-    both = pairs.join(early, "first").join(sequences, "doc_id").select("doc_id", "early_lines", "lines", "words")
-    cuts = both.mapInArrow(lambda batches: _aligned(batches, least_words), "doc_id bigint, removed array<int>")
-    cuts = cuts.select("doc_id", F.explode("removed").alias("line")).groupBy("doc_id").agg(F.collect_set("line").alias("_removed"))
-    cuts = cut_lineage(cuts, "removed-lines").withColumnRenamed("doc_id", "_doc_id")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    schema = "doc_id bigint, lines array<bigint>, words array<int>, run array<bigint>, first_line array<int>, last_line array<int>"
+    sequences = cut_lineage(texts.mapInArrow(_lines(least_words), schema), "lines")
+    held = sequences.select("doc_id", F.inline(F.arrays_zip("run", "first_line", "last_line")))
+    runs = held.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
+    shared = cut_lineage(held.join(runs.where("first < last").drop("last"), "run"), "shared-runs")
+
+    def aligned(pairs):
+        early = sequences.select(F.col("doc_id").alias("early"), F.col("lines").alias("early_lines"))
+        both = pairs.distinct().join(early, "early").join(sequences, "doc_id").select("doc_id", "early_lines", "lines", "words")
+        found = both.mapInArrow(lambda batches: _aligned(batches, least_words), "doc_id bigint, removed array<int>")
+        return found.select("doc_id", F.explode("removed").alias("line"))
+
+    def gathered(lines):
+        return cut_lineage(lines.groupBy("doc_id").agg(F.collect_set("line").alias("_removed")), "removed-lines")
+
+    cuts = gathered(aligned(shared.where("doc_id > first").select("doc_id", F.col("first").alias("early"))))
+    cuts = cuts.withColumnRenamed("doc_id", "_doc_id")
     joined = docs.join(cuts, F.col("doc_id") == F.col("_doc_id"), "left")
     lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n", -1))
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]

@@ -144,6 +144,13 @@ def test_line_blocks_stay_with_their_first_holder(spark):
     }
 
 
+def test_blocks_of_short_lines_go(spark):
+    menu = "\n".join(f"dish {i} with rice" for i in range(15))
+    rows = [(1, f"monday\n{menu}\nend"), (2, f"tuesday\n{menu}\nclosed")]
+    got = lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == {1: (rows[0][1], 0), 2: ("tuesday\nclosed", 15)}
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     a, b = _prose(1, 12), _prose(2, 12)
     docs = spark.createDataFrame([(1, f"x {b} y z {a}"), (2, f"{_prose(3, 50)}"), (3, None), (4, a)], "doc_id bigint, text string")
