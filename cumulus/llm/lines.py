@@ -2,8 +2,10 @@
 
 Runs of lines that several documents hold lead to pairs of overlapping documents.  The two are
 aligned by patience diff, which anchors on lines that are unique in both, and the common blocks go
-from the later document.  Each document is paired with the first holder of each of its runs, which
-keeps them.
+from the later document.  Each document is first paired with the first holder of each of its runs.
+Where that leaves lines of a run, as the first holder has them in another order or more than once,
+the other earlier holders follow in turns.  So a line stays only if no earlier document aligns with
+it, and the first holder of a line keeps it.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
+from cumulus.llm.holders import last_turn, turn_of
 from cumulus.llm.text import mix, run_hashes, split_words, text_chunks
 from cumulus.session import cut_lineage
 from cumulus.sources.tables import read_table
@@ -168,7 +171,18 @@ def deduplicate_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     def gathered(lines):
         return cut_lineage(lines.groupBy("doc_id").agg(F.collect_set("line").alias("_removed")), "removed-lines")
 
-    cuts = gathered(aligned(shared.where("doc_id > first").select("doc_id", F.col("first").alias("early"))))
+    left = shared.where("doc_id > first")
+    cuts, turn = gathered(aligned(left.select("doc_id", F.col("first").alias("early")))), 0
+    while True:
+        stays = F.size(F.array_except(F.sequence("first_line", "last_line"), F.coalesce("_removed", F.array().cast("array<int>")))) > 0
+        left = left.where(last_turn(F.col("holders")) >= turn).join(cuts, "doc_id", "left").where(stays).drop("_removed")
+        left = cut_lineage(left, "left-runs")
+        if left.isEmpty():
+            break
+        others = shared.where((F.col("doc_id") > F.col("first")) & (turn_of(F.col("doc_id"), F.col("holders")) == turn))
+        pairs = left.select("doc_id", "run").distinct().join(others.select("run", F.col("doc_id").alias("early")), "run").where("early < doc_id")
+        more = aligned(pairs.select("doc_id", "early"))
+        cuts, turn = gathered(cuts.select("doc_id", F.explode("_removed").alias("line")).unionByName(more)), turn + 1
     cuts = cuts.withColumnRenamed("doc_id", "_doc_id")
     joined = docs.join(cuts, F.col("doc_id") == F.col("_doc_id"), "left")
     lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n", -1))

@@ -144,6 +144,13 @@ def test_line_blocks_stay_with_their_first_holder(spark):
     }
 
 
+def test_lines_go_if_any_earlier_document_aligns(spark):
+    a = "one two three four five"
+    rows = [(1, f"{a}\nx\n{a}"), (2, f"p\n{a}\nq"), (3, f"r\n{a}\ns")]
+    got = lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: rows[1][1], 3: "r\ns"}
+
+
 def test_blocks_of_short_lines_go(spark):
     menu = "\n".join(f"dish {i} with rice" for i in range(15))
     rows = [(1, f"monday\n{menu}\nend"), (2, f"tuesday\n{menu}\nclosed")]
@@ -151,6 +158,25 @@ def test_blocks_of_short_lines_go(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in got} == {1: (rows[0][1], 0), 2: ("tuesday\nclosed", 15)}
 
 
+def test_removed_lines_match_all_pairs(spark):
+    draw = random.Random(6)
+    kinds = ["", "a", "b c", "d e f", "g h i j k", "l m n o p q", "r s", "t u v w x"]
+    texts = [[draw.choice(kinds) for _ in range(draw.randint(1, 9))] for _ in range(60)]
+    want = {}
+    for i, late in enumerate(texts):
+        gone = set()
+        for early in texts[:i]:
+            block = []
+            for x, y in [*lines.patience_pairs(early, late), (-9, -9)]:
+                if block and block[-1] != (x - 1, y - 1):
+                    gone |= {q for _, q in block} if sum(len(late[q].split()) for _, q in block) >= 5 else set()
+                    block = []
+                block.append((x, y))
+        want[i] = "\n".join(line for y, line in enumerate(late) if y not in gone)
+    got = lines.deduplicate_lines(spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == want
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     a, b = _prose(1, 12), _prose(2, 12)
     docs = spark.createDataFrame([(1, f"x {b} y z {a}"), (2, f"{_prose(3, 50)}"), (3, None), (4, a)], "doc_id bigint, text string")
