@@ -123,6 +123,16 @@ def test_shared_passages_are_found_with_their_places(docs):
     )
 
 
+def test_the_only_similar_passage_of_a_group_is_found(spark):
+    rows = []
+    for group in range(8):
+        words = _prose(500 + group, 60).split()
+        for place in (20, 22, 24, None, 36, 38, 40, 30):
+            rows.append((len(rows), " ".join("changed" if i == place else w for i, w in enumerate(words))))
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(8 * group + 7, 8 * group + 3) for group in range(8)} <= {(r.doc_id, r.match_id) for r in got}
+
+
 def test_scores_add_up_and_the_base_is_exact(docs):
     tokens = {i: [*WORDS.findall(_lower(t)), None] for i, t in enumerate(_corpus())}
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in tokens}
