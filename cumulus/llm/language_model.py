@@ -5,8 +5,9 @@ The network (``cumulus.llm.gru``) predicts the most frequent words one by one an
 class of their last two bytes; within such a class a word's share is its count plus one, with one
 more for all unseen words together.  So the probabilities of all words still add up to one.
 
-Training runs in tasks: each trains a copy of the network on its part of a share of the documents,
-and the copies are averaged, weighted by their words, for the next turn.
+Training runs in tasks: each trains a copy of the network on its part of the training
+documents, and the copies are averaged, weighted by their words, for the next turn.  Over all turns
+the network learns from every training document once.
 """
 
 from __future__ import annotations
@@ -26,9 +27,7 @@ FREQUENT = 2048
 ENDINGS = 32
 #: The most words whose counts every task holds (16 bytes each); counts of the others are joined.
 DICTIONARY = 1 << 18
-#: Share of the training documents that the network learns from, or as many as hold this many tokens.
-TRAINING_SHARE = 0.05
-LEAST_TRAINING = 1_000_000
+#: Parts of the training documents, after each of which the tasks' copies are averaged.
 TURNS = 2
 #: Tokens scored side by side in a task, and distinct words that a counting task holds.
 SCORED_TOGETHER = 2_500_000
@@ -114,8 +113,8 @@ def _numbered(tables: dict[str, np.ndarray], hashes: np.ndarray, endings: np.nda
     return np.where(there, tables["numbers"][at], FREQUENT + endings).astype(np.int32), at, there
 
 
-def _train_network(docs: DataFrame, shared, by_number: np.ndarray, total: int) -> gru.Network:
-    """Train in turns on disjoint parts of a share of ``docs``, averaging the tasks' copies."""
+def _train_network(docs: DataFrame, shared, by_number: np.ndarray) -> gru.Network:
+    """Train in turns on disjoint parts that make up ``docs``, averaging the tasks' copies."""
     net = gru.new_network(by_number, FREQUENT)
     sizes = {k: v.size for k, v in net.items()}
 
@@ -126,10 +125,9 @@ def _train_network(docs: DataFrame, shared, by_number: np.ndarray, total: int) -
             ends = np.r_[0, np.cumsum(size)].astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers))], ["tokens"])
 
-    share = min(1.0, max(TRAINING_SHARE, LEAST_TRAINING / max(total, 1)))
-    place = F.pmod(F.xxhash64(F.lit("training"), "doc_id"), F.lit(1_000_000)) / (1_000_000 * share)
+    place = F.pmod(F.xxhash64(F.lit("training"), "doc_id"), F.lit(TURNS))
     for turn in range(TURNS):
-        part = docs.where((place >= turn / TURNS) & (place < (turn + 1) / TURNS)).select("text")
+        part = docs.where(place == turn).select("text")
         texts = cut_lineage(part.mapInArrow(encode, "tokens array<int>"), "training-tokens")
         current = docs.sparkSession.sparkContext.broadcast(net)
 
@@ -169,7 +167,7 @@ def score_texts(docs: DataFrame, split: int = 7, remainder: int = 2) -> DataFram
     tables, by_number, total, distinct = _vocabulary(counts)
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(tables)
-    network = context.broadcast(_train_network(training, shared, by_number, total))
+    network = context.broadcast(_train_network(training, shared, by_number))
 
     def score(batches):
         tables, held = shared.value, []

@@ -145,6 +145,20 @@ def test_scores_add_up_and_the_base_is_exact(docs):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_the_network_learns_from_every_training_document(spark, monkeypatch):
+    learned, write = [], language_model.cut_lineage
+
+    def counted(df, name):
+        out = write(df, name)
+        learned.append(out.count() if name == "training-tokens" else 0)
+        return out
+
+    monkeypatch.setattr(language_model, "cut_lineage", counted)
+    rows = [(i, _prose(i % 9, 2000)) for i in range(800)]
+    language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sum(learned) == sum(zlib.crc32(str(i).encode()) % 7 != 2 for i, _ in rows)
+
+
 def test_line_blocks_stay_with_their_first_holder(spark):
     block = "one two three four five six\nseven eight"
     rows = [(1, f"first\n{block}\nend"), (2, f"{block}\nown line"), (3, "own words here"), (4, None), (5, "seven eight")]
