@@ -31,7 +31,7 @@ PERCENT = 85
 BANDS = 32
 BAND_ROWS = 6
 #: Probability at which a pair that may still reach the threshold is given up.
-MISS = 1e-4
+MISS = 1e-6
 #: Hashes compared between two looks at the posterior.
 BATCH = 32
 #: Classes of a family in one block; two blocks are compared at once.

@@ -65,6 +65,17 @@ def test_near_duplicates_match_all_pairs(docs):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_pairs_at_the_threshold_are_hardly_ever_given_up():
+    chances, lost, hashes = {0: 1.0}, 0.0, minhash.BANDS * minhash.BAND_ROWS
+    for n in range(1, hashes + 1):
+        chances = {m: chances.get(m, 0) * 0.15 + chances.get(m - 1, 0) * 0.85 for m in range(n + 1)}
+        if n % minhash.BATCH == 0:
+            least = minhash.least_matches(n, 0.85, minhash.MISS)
+            lost += sum(p for m, p in chances.items() if m < least)
+            chances = {m: p for m, p in chances.items() if m >= least}
+    assert lost < 1e-5
+
+
 def test_components_take_their_smallest_node(spark):
     draw = random.Random(8)
     links = [(draw.randint(0, 150), draw.randint(0, 150)) for _ in range(90)]
