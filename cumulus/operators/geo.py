@@ -2,21 +2,16 @@
 
 The nearest place is found by planar Euclidean distance in degrees (no great circle, no wrap at
 the date line, no distance limit), ties to the lowest place id.  There is no spatial index in
-Spark, so the search is a grid equi-join run in rounds: places and points are bucketed into
-square cells of side ``c`` (a power of two, so the bucketing is exact in floating point); each
-point meets the places of its 3x3 block of cells and keeps the closest.  A match at distance at
-most ``c`` is final, because every place that close lies inside the block.  Points without a
-final match retry with ``c`` doubled, and once ``c`` spans the globe every place is in every
-block, so the search is exact and always ends.  Each point starts at a cell size matched to the
-density of places around it, so a crowded area does not pair every nearby point with every
-crowded place.
+Spark, so the search goes down a pyramid of square cells: each cell knows the box around its
+places and the position of one of them.  A point can't have its nearest place in a cell whose box is
+farther away than a known place, so at every level only the few cells that may still hold it go on to
+the next, eight times finer one.  Far cells are never joined, however far away or dense the places
+are, and the search is exact.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.validation import decimal_in_range, strip_blank
@@ -40,8 +35,6 @@ CONTINENT_OVERRIDES = {"VA": "Europa", "TL": "Asia", "SX": "Asia"}
 # The continent given to a location at exactly (0, 0), without any lookup.
 INTERNATIONAL_WATERS = "International waters"
 
-GLOBE_SPAN = 360.0
-
 
 def _label_map(mapping: dict[str, str]):
     pairs = []
@@ -104,59 +97,65 @@ def valid_points(reports: DataFrame, lat: str = "lat", lon: str = "lon") -> Data
     return pts.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
 
 
-# Cell sides are powers of two degrees, 2**level: bucketing by floor(x / 2**level) is exact in
-# floating point.  At MAX_LEVEL one 3x3 block covers the whole globe.
-MIN_LEVEL = -12
-MAX_LEVEL = 9
+# Cell sides in degrees are powers of two, so that bucketing is exact in floating point.  The globe has
+# at most 276 cells of the coarsest kind.
+TOP_SIDE = 16.0
+FINER_SIDES = (2.0, 2.0**-2, 2.0**-5)
 
 
-def _coarse_level(sites: int) -> int:
-    """Level whose cell side is near the mean spacing of the sites over the globe."""
-    spacing = math.sqrt(GLOBE_SPAN * 180.0 / max(sites, 1))
-    return max(MIN_LEVEL, min(MAX_LEVEL, round(math.log2(spacing))))
+def _cell(lat: str, lon: str, side: float) -> Column:
+    return F.struct(F.floor(F.col(lat) / side).alias("y"), F.floor(F.col(lon) / side).alias("x"))
 
 
-def _cell(level):
-    return F.pow(F.lit(2.0), level)
+def _cells(sites: DataFrame, side: float) -> DataFrame:
+    """The cells of one level that hold places: their key, box and one known place."""
+    return sites.groupBy(_cell("s_lat", "s_lon", side).alias("cell")).agg(
+        F.min("s_lat").alias("south"), F.max("s_lat").alias("north"), F.min("s_lon").alias("west"), F.max("s_lon").alias("east"),
+        F.min(F.struct(F.col("s_lat").alias("lat"), F.col("s_lon").alias("lon"))).alias("known"),
+    )
 
 
-def _block(df: DataFrame, lat: str, lon: str, level) -> DataFrame:
-    """The 3x3 block of cells around each row at ``level``: one row per neighbouring cell."""
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    cell = _cell(level)
-    return df.withColumn("g_lat", F.explode(F.transform(offsets, lambda o: F.floor(F.col(lat) / cell) + o))).withColumn(
-        "g_lon", F.explode(F.transform(offsets, lambda o: F.floor(F.col(lon) / cell) + o))
-    )
+def _square(lat: Column, lon: Column) -> Column:
+    return lat * lat + lon * lon
 
 
-def _start_levels(points: DataFrame, sites: DataFrame, coarse: int) -> DataFrame:
-    """Per point a start level matched to the local density of sites.
-
-    Sites are counted per coarse cell; a point whose coarse 3x3 block holds n sites starts at the
-    level where such a density puts a few sites in each cell.  Dense spots therefore start
-    fine (few candidate pairs per point even when one area holds a large share of the places) and
-    sparse areas start coarse (few rounds)."""
-    cell = _cell(F.lit(coarse))
-    counts = sites.groupBy(
-        F.floor(F.col("s_lat") / cell).alias("g_lat"), F.floor(F.col("s_lon") / cell).alias("g_lon")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    probes = _block(points, "lat", "lon", F.lit(coarse))
-    dense = probes.join(counts, ["g_lat", "g_lon"], "left").groupBy("lat", "lon").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n")
-    )
-    # About four sites per cell: most points settle in the first round with a few dozen pairs.
-    finer = F.floor(F.log2(F.greatest(F.col("n") / F.lit(36.0), F.lit(1.0))) / 2).cast("int")
-    return dense.select("lat", "lon", F.least(F.lit(MAX_LEVEL), F.greatest(F.lit(MIN_LEVEL), F.lit(coarse + 1) - finer)).alias("level"))
+def _least(box) -> Column:
+    """Squared distance from the row's point to the nearest edge of a box; 0 inside."""
+    lat, lon, none = F.col("lat"), F.col("lon"), F.lit(0.0)
+    return _square(F.greatest(box["south"] - lat, lat - box["north"], none), F.greatest(box["west"] - lon, lon - box["east"], none))
+
+
+def _most(box) -> Column:
+    """Squared distance from the row's point to the known place of a box."""
+    return _square(F.col("lat") - box["known"]["lat"], F.col("lon") - box["known"]["lon"])
+
+
+def near_cells(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """``lat, lon, cell``: per point the cells of the finest level that may hold its nearest place."""
+    top = _cells(sites, TOP_SIDE)
+    top = top.select(F.collect_list(F.struct(*top.columns))).scalar()
+    within = F.array_min(F.transform("top", _most))
+    pairs = points.withColumn("top", top).withColumn("bound", within)
+    pairs = pairs.select("lat", "lon", F.explode(F.filter("top", lambda c: _least(c) <= F.col("bound"))["cell"]).alias("cell"))
+    per_point = Window.partitionBy("lat", "lon")
+    above = TOP_SIDE
+    for side in FINER_SIDES:
+        finer = _cells(sites, side)
+        # a cell's places share the coarser cell, as sides are multiples of each other
+        parent = F.struct(*[F.floor(F.col(f"cell.{axis}") * side / above).alias(axis) for axis in ("y", "x")])
+        finer = finer.select(parent.alias("parent"), F.struct(*finer.columns).alias("box"))
+        pairs = pairs.withColumnRenamed("cell", "parent").join(finer, "parent")
+        pairs = pairs.withColumn("bound", F.min(_most(F.col("box"))).over(per_point)).where(_least(F.col("box")) <= F.col("bound"))
+        pairs = pairs.select("lat", "lon", F.col("box.cell").alias("cell"))
+        above = side
+    return pairs
 
 
-def nearest_place(points: DataFrame, places: DataFrame, start_cell: float | None = None) -> DataFrame:
+def nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:
     """For each (lat, lon) point the nearest place: ``lat, lon, place_id, country_code, distance``.
 
-    ``places`` needs ``place_id, lat, lon, country_code``.  Places sharing a coordinate are first
-    reduced to the lowest id (a pre-aggregation that also tames very dense spots).  Each point
-    searches at its own level (see ``_start_levels``; ``start_cell`` overrides the coarse cell)
-    and moves one level up when its match is not yet final.  Each round cuts lineage in the
-    checkpoint folder; the driver only sees row counts and the few levels in use.
+    ``places`` needs ``place_id, lat, lon, country_code`` and at least one row.  Places sharing a
+    coordinate are first reduced to the lowest id, which also tames very dense spots.
     """
     sites = (
         places.groupBy(F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
@@ -164,39 +163,14 @@ def nearest_place(points: DataFrame, places: DataFrame, start_cell: float | None
         .select("s_lat", "s_lon", "s.place_id", "s.country_code")
     )
     sites = cut_lineage(sites, "sites")
-    site_count = sites.count()
-    if site_count == 0:
+    if sites.isEmpty():
         raise ValueError("nearest_place needs a non-empty gazetteer")
-    coarse = _coarse_level(site_count) if start_cell is None else round(math.log2(start_cell))
-    pending = cut_lineage(_start_levels(points.select("lat", "lon").distinct(), sites, coarse), "nearest-start")
-    settled_parts = []
-    while True:
-        levels = sorted(r[0] for r in pending.select("level").distinct().collect())
-        if not levels:
-            break
-        grid = sites.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
-        grid = grid.withColumn("g_lat", F.floor(F.col("s_lat") / _cell(F.col("level")))).withColumn(
-            "g_lon", F.floor(F.col("s_lon") / _cell(F.col("level")))
-        )
-        pairs = _block(pending, "lat", "lon", F.col("level")).join(grid, ["level", "g_lat", "g_lon"])
-        d2 = (F.col("lat") - F.col("s_lat")) ** 2 + (F.col("lon") - F.col("s_lon")) ** 2
-        best = pairs.groupBy("lat", "lon", "level").agg(
-            F.min(F.struct(d2.alias("d2"), F.col("place_id"), F.col("country_code"))).alias("b")
-        ).select("lat", "lon", "level", "b.d2", "b.place_id", "b.country_code")
-        cell = _cell(F.col("level"))
-        final = (F.col("d2") <= cell * cell) | (F.col("level") >= F.lit(MAX_LEVEL))
-        # One write per round: every pending point, with its match when the match is final.
-        round_result = cut_lineage(pending.join(best.where(final), ["lat", "lon", "level"], "left"), "nearest-round")
-        settled_parts.append(round_result.where(F.col("place_id").isNotNull()))
-        pending = round_result.where(F.col("place_id").isNull()).select("lat", "lon", (F.col("level") + 1).alias("level"))
-    if not settled_parts:
-        return points.sparkSession.createDataFrame(
-            [], "lat double, lon double, place_id bigint, country_code string, distance double"
-        )
-    found = settled_parts[0]
-    for part in settled_parts[1:]:
-        found = found.unionByName(part)
-    return found.select("lat", "lon", "place_id", "country_code", F.sqrt("d2").alias("distance"))
+    distinct_points = points.select("lat", "lon").distinct()
+    candidates = near_cells(distinct_points, sites).join(sites.withColumn("cell", _cell("s_lat", "s_lon", FINER_SIDES[-1])), "cell")
+    d2 = _square(F.col("lat") - F.col("s_lat"), F.col("lon") - F.col("s_lon"))
+    best = candidates.groupBy("lat", "lon").agg(F.min(F.struct(d2.alias("d2"), "place_id", "country_code")).alias("b"))
+    found = best.select("lat", "lon", "b.place_id", "b.country_code", F.sqrt("b.d2").alias("distance"))
+    return cut_lineage(found, "nearest")
 
 
 def geocode_points(points: DataFrame, places: DataFrame, country_continents: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def test_small_gazetteer_cases(spark):
     assert tie.place_id == 8
 
 
-def test_grid_search_equals_brute_force_from_any_start(spark):
+def test_search_equals_brute_force_on_a_lattice(spark):
     # Invented places on a coarse lattice so that many equal distances occur.
     places = spark.range(0, 400).select(
         F.col("id").alias("place_id"),
@@ -76,9 +76,8 @@ def test_grid_search_equals_brute_force_from_any_start(spark):
         .select("lat", "lon", "b.place_id")
     )
     expected = {(r.lat, r.lon): r.place_id for r in brute.collect()}
-    for start in (0.25, 4.0, 512.0):
-        got = {(r.lat, r.lon): r.place_id for r in geo.nearest_place(points, places, start_cell=start).collect()}
-        assert got == expected
+    got = {(r.lat, r.lon): r.place_id for r in geo.nearest_place(points, places).collect()}
+    assert got == expected
 
 
 def test_empty_gazetteer_is_an_error(spark):
@@ -117,3 +116,18 @@ def test_crowded_area_equals_brute_force(spark):
     expected = {(r.lat, r.lon): r.place_id for r in brute.collect()}
     got = {(r.lat, r.lon): r.place_id for r in geo.nearest_place(points, places).collect()}
     assert got == expected
+
+
+def test_remote_points_meet_few_places_of_a_dense_coast(spark):
+    # Invented coast: 6,000 places within a hundredth of a degree of a slanting line.
+    coast = [(i, 40.0 + i / 2000.0, -5.0 + i / 1500.0 + (i * 7919 % 100) / 10_000.0, "CO") for i in range(6000)]
+    places = spark.createDataFrame(coast, "place_id long, lat double, lon double, country_code string")
+    far = [(-60.0 + i % 20 * 4.0, -170.0 + i // 20 * 17.0) for i in range(400)] + [(41.5, -20.0), (43.0, -5.0), (90.0, 180.0)]
+    points = spark.createDataFrame(far, "lat double, lon double")
+    expected = {p: min(coast, key=lambda c: ((p[0] - c[1]) ** 2 + (p[1] - c[2]) ** 2, c[0]))[0] for p in far}
+    assert {(r.lat, r.lon): r.place_id for r in geo.nearest_place(points, places).collect()} == expected
+    sites = places.withColumnsRenamed({"lat": "s_lat", "lon": "s_lon"})
+    cells = geo.near_cells(points, sites).groupBy("lat", "lon").count()
+    # only a point that faces the coast squarely has many places at nearly the same distance
+    mean, most = cells.agg(F.avg("count"), F.max("count")).first()
+    assert mean < 8 and most < 150
