@@ -1,6 +1,6 @@
 """Command-line entry point: run one job by name.
 
-    python -m cumulus JOB SOURCE_FOLDER OUTPUT_FOLDER [--method naive|mllib|ml]
+    python -m cumulus JOB SOURCE_FOLDER OUTPUT_FOLDER [--method naive|mllib|ml] [--panel PATH]
 
 Every job of the tables below reads the input tables in SOURCE_FOLDER and writes its result to
 OUTPUT_FOLDER (replacing it).  Most write plain Parquet.  ``WRITERS`` lay out their own files: results
@@ -8,6 +8,11 @@ sorted in one file, statistics with their ranking beside them, one folder per mo
 write dashboard rows with their column descriptors.  ``monthly_trend_clusters`` needs ``--method``; an
 unknown method or job name fails before anything is read or written.  ``daily_refresh`` writes its
 whole set of tables under OUTPUT_FOLDER.
+
+``write_wide_panel`` and ``write_panel_table`` store the prepared panel, as wide text (give a path that ends
+in .csv) or in buckets.  Jobs on the panel then start from it with ``--panel PATH``, clusterings from a
+stored monthly ranking with ``--ranking PATH``, and ``cluster_map_series`` from stored ones with ``--clusters
+PATH``.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import exports
+from .sources import panels
 from .plans import clustering, dashboards, geography, global_panel, merge, national, refresh, results, trends
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -39,6 +45,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "top_series_history": trends.top_series_history,
     "trend_diagnostics": trends.trend_diagnostics,
     "series_summary": trends.series_summary,
+    "series_doubling_time": trends.series_doubling_time,
     "weekly_location_totals": trends.weekly_location_totals,
     "continent_weekly_stats_all": trends.continent_weekly_stats_all,
     "approx_weekly_total_quantiles": trends.approx_weekly_total_quantiles,
@@ -48,6 +55,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "lloyd_pass": clustering.lloyd_pass,
     "monthly_clusters_fixed_init": clustering.monthly_clusters_fixed_init,
     "cluster_centres": clustering.cluster_centres,
+    "monthly_cluster_moves": clustering.monthly_cluster_moves,
     "weekly_metric_series": dashboards.weekly_metric_series,
     "cluster_map_keys": dashboards.cluster_map_keys,
     "cluster_map_series": dashboards.cluster_map_series,
@@ -75,34 +83,44 @@ TABLES: dict[str, tuple[Callable[..., tuple[list[dict], DataFrame]], tuple[str,
 }
 
 
-def run(spark: SparkSession, job: str, source: str, output: str, method: str | None = None) -> DataFrame:
-    """Run ``job`` on the tables in ``source`` and write its result to ``output``."""
+# Stores of the prepared panel.
+PANELS = {"write_wide_panel": panels.write_wide_panel, "write_panel_table": panels.write_panel_table}
+
+
+def run(spark: SparkSession, job: str, source: str, output: str, method: str | None = None, **stored: str) -> DataFrame:
+    """Run ``job`` on the tables in ``source``, or on the ``stored`` ones, and write its result to ``output``."""
+    if job in PANELS:
+        PANELS[job](global_panel.prepare_global_panel(spark, source), output)
+        return panels.read_panel(spark, output)
     if job in WRITERS:
-        return WRITERS[job](spark, source, output=output)
+        return WRITERS[job](spark, source, output=output, **stored)
     if job in TABLES:
         table, columns = TABLES[job]
-        exports.write_table_export(*table(spark, source), columns, output)
+        exports.write_table_export(*table(spark, source, **stored), columns, output)
         return spark.read.json(f"{output}/rows")
     if job == "monthly_trend_clusters":
         if method is None:
             raise ValueError("monthly_trend_clusters needs --method")
-        return clustering.monthly_trend_clusters(spark, source, method, output)
+        return clustering.monthly_trend_clusters(spark, source, method, output, **stored)
     if job not in JOBS:
         raise ValueError(f"unknown job {job!r}")
-    result = JOBS[job](spark, source)
+    result = JOBS[job](spark, source, **stored)
     result.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cumulus", description="Run one cumulus job by name.")
-    parser.add_argument("job", choices=sorted([*JOBS, *WRITERS, *TABLES, "monthly_trend_clusters"]))
+    parser.add_argument("job", choices=sorted([*JOBS, *WRITERS, *TABLES, *PANELS, "monthly_trend_clusters"]))
     parser.add_argument("source")
     parser.add_argument("output")
     parser.add_argument("--method", choices=clustering.METHODS)
+    for table in ("panel", "ranking", "clusters"):
+        parser.add_argument(f"--{table}", metavar="PATH")
     args = parser.parse_args(argv)
+    stored = {t: getattr(args, t) for t in ("panel", "ranking", "clusters") if getattr(args, t)}
     spark = SparkSession.builder.appName(f"cumulus-{args.job}").getOrCreate()
-    written = run(spark, args.job, args.source, args.output, args.method)
+    written = run(spark, args.job, args.source, args.output, args.method, **stored)
     print(f"{args.job}: {written.count()} rows in {args.output}")
     return 0
 

@@ -45,3 +45,20 @@ def cumulative_to_daily(df: DataFrame, keys: Sequence[str], order: str, cols: Se
 def series_position(df: DataFrame, keys: Sequence[str], order: str, out: str = "position") -> DataFrame:
     """Number observations 1..n in order; calendar gaps are not counted."""
     return df.withColumn(out, F.row_number().over(_window(keys, order)))
+
+
+def doubling_days(df: DataFrame, keys: Sequence[str], order: str, total: str, out: str = "doubling_days") -> DataFrame:
+    """Days since the running total was last at most half of what it is now, NULL where it never was
+    above 0 and that low.
+
+    A search for an earlier row by value, without joining a series to itself: each row enters one
+    sorted sequence twice, at its total and, as an earlier day, at twice its total.  The latest earlier day
+    sorted no later than a row's own total is the one sought, because a running total never falls."""
+    total_col = F.col(total)
+    event = lambda value, own: F.struct(value.alias("value"), F.lit(own).alias("own"))
+    events = F.array(event(total_col, 1), event(F.when(total_col > 0, total_col * 2), 0))
+    merged = df.withColumn("_event", F.explode(events)).where(F.col("_event.value").isNotNull())
+    so_far = Window.partitionBy(*keys).orderBy("_event").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    halved = F.max(F.when(F.col("_event.own") == 0, F.col(order))).over(so_far)
+    found = merged.withColumn(out, F.date_diff(order, halved))
+    return found.where(F.col("_event.own") == 1).drop("_event")

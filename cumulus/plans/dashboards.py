@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from ..functions.calendar import epoch_millis, month_start
 from ..functions.validation import strip_blank
 from ..operators import exports, geo
-from ..operators.reshape import pivot_daily
 from ..session import cut_lineage
+from ..sources.panels import wide_panel
 from .clustering import monthly_clusters_fixed_init_of, monthly_top_of, naive_clusters_of
 from .geography import compact_gazetteer
-from .global_panel import SERIES, prepare_global_panel
+from .global_panel import SERIES, daily_panel
 from .national import national_weekly_means
 from .trends import STATS_COLUMNS, continent_weekly_stats_of, monthly_top_trends_of
 
@@ -46,8 +46,8 @@ def weekly_means_table_export(spark: SparkSession, source: str) -> DataFrame:
     return weekly_means_table(spark, source)[1]
 
 
-def continent_table(spark: SparkSession, source: str) -> tuple[list[dict], DataFrame]:
-    statistics, _ = continent_weekly_stats_of(prepare_global_panel(spark, source))
+def continent_table(spark: SparkSession, source: str, panel: str | None = None) -> tuple[list[dict], DataFrame]:
+    statistics, _ = continent_weekly_stats_of(daily_panel(spark, source, panel))
     return exports.table_export(
         statistics.select(*STATS_COLUMNS),
         STATS_COLUMNS,
@@ -61,8 +61,8 @@ def continent_table_export(spark: SparkSession, source: str) -> DataFrame:
     return continent_table(spark, source)[1]
 
 
-def cluster_table(spark: SparkSession, source: str) -> tuple[list[dict], DataFrame]:
-    clustered = monthly_clusters_fixed_init_of(monthly_top_of(prepare_global_panel(spark, source)))
+def cluster_table(spark: SparkSession, source: str, panel: str | None = None) -> tuple[list[dict], DataFrame]:
+    clustered = monthly_clusters_fixed_init_of(monthly_top_of(daily_panel(spark, source, panel)))
     order = [
         F.col("month_year").asc(), F.col("cluster_id").asc(), F.col("country").asc(), F.col("state").asc(),
         F.col("trend").desc(), F.col("lat").asc(), F.col("lon").asc(),
@@ -85,27 +85,32 @@ def _map_keys(rows: DataFrame, places: DataFrame) -> DataFrame:
     return geo.map_key(rows, nearest)
 
 
-def cluster_map_keys(spark: SparkSession, source: str) -> DataFrame:
+def cluster_map_keys(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
     """Each monthly top-trend series with the key and name a map shows."""
-    top = monthly_top_of(prepare_global_panel(spark, source))
+    top = monthly_top_of(daily_panel(spark, source, panel))
     keyed = _map_keys(top, compact_gazetteer(spark, source))
     return keyed.select("month_year", *SERIES, "key", "name")
 
 
-def cluster_map_locations(spark: SparkSession, source: str) -> DataFrame:
+def cluster_map_locations(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
     """Map markers for every clustering result row of every month."""
-    top = monthly_top_of(prepare_global_panel(spark, source))
+    top = monthly_top_of(daily_panel(spark, source, panel))
     keyed = _map_keys(top, compact_gazetteer(spark, source))
     return keyed.select(
         "month_year", "state", "country", "key", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "name"
     )
 
 
-def cluster_map_series(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def cluster_map_series(spark: SparkSession, source: str, month: str = DEFAULT_MONTH, panel: str | None = None,
+                       clusters: str | None = None) -> DataFrame:
     """For one month, one map series per clustered series: its key and a single point of cluster
-    number and month start.  Only that month is clustered."""
-    top = monthly_top_trends_of(prepare_global_panel(spark, source)).where(F.col("month_year") == F.lit(month))
-    clustered = cut_lineage(naive_clusters_of(cut_lineage(top, "month-top")), "month-clusters")
+    number and month start.  With ``clusters``, a clustering stored by month, only that month's folder is
+    read; otherwise only that month is clustered."""
+    if clusters is not None:
+        clustered = spark.read.parquet(clusters).where(F.col("month_year") == F.lit(month))
+    else:
+        top = monthly_top_trends_of(daily_panel(spark, source, panel)).where(F.col("month_year") == F.lit(month))
+        clustered = cut_lineage(naive_clusters_of(cut_lineage(top, "month-top")), "month-clusters")
     keyed = _map_keys(clustered, compact_gazetteer(spark, source))
     return keyed.select(
         "month_year", *SERIES, F.col("key").alias("target"), "cluster_id",
@@ -113,12 +118,7 @@ def cluster_map_series(spark: SparkSession, source: str, month: str = DEFAULT_MO
     )
 
 
-def daily_panel_wide(spark: SparkSession, source: str) -> DataFrame:
+def daily_panel_wide(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
     """The prepared panel laid out like the feed: location columns, continent, then one daily
-    new-case column per day (``M/d/yy``) in date order.  The day list comes from the panel's
-    distinct days, a calendar-bounded list."""
-    panel = cut_lineage(prepare_global_panel(spark, source), "panel")
-    days = [r[0] for r in panel.select("day").distinct().orderBy("day").collect()]
-    labels = [f"{d.month}/{d.day}/{d.year % 100:02d}" for d in days]
-    labelled = panel.withColumn("label", F.date_format("day", "M/d/yy"))
-    return pivot_daily(labelled, [*SERIES, "continent"], "label", "new_cases", labels)
+    new-case column per day (``M/d/yy``) in date order."""
+    return wide_panel(daily_panel(spark, source, panel))

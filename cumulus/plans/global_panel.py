@@ -32,6 +32,7 @@ from ..functions.validation import clean_state, decimal_in_range, unquote_name,
 from ..operators import geo
 from ..operators.cleaning import first_failing_rule, header_line, latest_per_key
 from ..sources.feeds import CELL_TEXT, GLOBAL_COLUMNS, GLOBAL_TEXT_COLUMNS, LOCATION_TEXT, case_reports
+from ..sources.panels import read_panel
 from ..sources.tables import read_table
 from ..session import cut_lineage
 from .geography import compact_gazetteer
@@ -265,8 +266,7 @@ def series_continents(series: DataFrame, places: DataFrame, country_continents:
 def panel_from_rows(rows: DataFrame, series: DataFrame, places: DataFrame, country_continents: DataFrame,
                     dictionaries=None) -> DataFrame:
     """The daily panel of the series in ``rows`` (deliveries with the feed's columns); ``series`` is
-    the series list of the whole table and fixes the day span.  ``spread_input`` marks ``rows`` as
-    a plain scan of the feed that may be spread (see ``sources.feeds.spread``)."""
+    the series list of the whole table and fixes the day span."""
     present = repaired_series(rows, series, dictionaries).where("keep")
     located = present.join(series_continents(series, places, country_continents), list(KEY), "left")
     days = located.select(
@@ -305,6 +305,11 @@ def prepare_global_panel(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def daily_panel(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
+    """The stored panel at the path ``panel`` or, without one, the panel prepared from the raw feed."""
+    return prepare_global_panel(spark, source) if panel is None else read_panel(spark, panel)
+
+
 # ---------------------------------------------------------------- audits
 
 

@@ -8,13 +8,13 @@ jobs prepare it from the raw tables first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import ranking, stats, trend
+from ..operators import ranking, series, stats, trend
 from ..session import cut_lineage
 from ..sources.results import write_result
-from .global_panel import SERIES, prepare_global_panel
+from .global_panel import SERIES, daily_panel
 
 LOCATION = (*SERIES, "continent")
 TOP_K = 100
@@ -34,9 +34,9 @@ def trend_ranking_all_of(panel: DataFrame) -> DataFrame:
     return ranked.select(F.col("rank").cast("bigint"), *SERIES, "continent", "trend", "days")
 
 
-def trend_ranking_all(spark: SparkSession, source: str) -> DataFrame:
+def trend_ranking_all(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
     """Every series ranked by the least-squares trend of its daily new cases, steepest first."""
-    return trend_ranking_all_of(prepare_global_panel(spark, source))
+    return trend_ranking_all_of(daily_panel(spark, source, panel))
 
 
 def top_trending_of(panel: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -44,10 +44,10 @@ def top_trending_of(panel: DataFrame, k: int = TOP_K) -> DataFrame:
     return top.select("rank", F.col("trend").alias("trendline_coefficient"), *SERIES, "continent")
 
 
-def top_trending_locations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def top_trending_locations(spark: SparkSession, source: str, output: str | None = None, panel: str | None = None) -> DataFrame:
     """The 100 series whose daily new cases rise most steeply; with ``output`` also written as the
     ranking table sorted by rank."""
-    top = top_trending_of(prepare_global_panel(spark, source))
+    top = top_trending_of(daily_panel(spark, source, panel))
     if output is None:
         return top
     write_result(top, output, ["rank"])
@@ -63,29 +63,40 @@ def top_series_history_of(panel: DataFrame, k: int = TOP_K) -> DataFrame:
     return history.select("rank", *SERIES, "continent", "day", "new_cases")
 
 
-def top_series_history(spark: SparkSession, source: str) -> DataFrame:
+def top_series_history(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
     """The full daily history of the 100 steepest-trend series."""
-    return top_series_history_of(prepare_global_panel(spark, source))
+    return top_series_history_of(daily_panel(spark, source, panel))
 
 
 def trend_diagnostics_of(panel: DataFrame) -> DataFrame:
     return trend.trend_diagnostics(panel, SERIES)
 
 
-def trend_diagnostics(spark: SparkSession, source: str) -> DataFrame:
+def trend_diagnostics(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
     """Full least-squares fit of each series: slope, intercept, R^2, estimate variances, label."""
-    return trend_diagnostics_of(prepare_global_panel(spark, source))
+    return trend_diagnostics_of(daily_panel(spark, source, panel))
 
 
-def series_summary(spark: SparkSession, source: str) -> DataFrame:
+def series_summary(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
     """Latest, largest and total daily new cases per series."""
-    return stats.series_summary(prepare_global_panel(spark, source), SERIES)
+    return stats.series_summary(daily_panel(spark, source, panel), SERIES)
 
 
-def continent_daily_totals(spark: SparkSession, source: str) -> DataFrame:
+def series_doubling_time_of(panel: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy(*SERIES).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = panel.select(*SERIES, "day", F.sum("new_cases").over(so_far).cast("bigint").alias("cumulative"))
+    return series.doubling_days(running, SERIES, "day", "cumulative")
+
+
+def series_doubling_time(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
+    """Per series and day the cumulative count and the days it took to double, for a growth view."""
+    return series_doubling_time_of(daily_panel(spark, source, panel))
+
+
+def continent_daily_totals(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
     """New cases per continent and day over all series.  The panel has a row for every series and
     day, so quiet days stay, with 0."""
-    panel = prepare_global_panel(spark, source)
+    panel = daily_panel(spark, source, panel)
     return panel.groupBy("continent", "day").agg(F.sum("new_cases").alias("new_cases"))
 
 
@@ -96,9 +107,9 @@ def weekly_location_totals_of(panel: DataFrame, with_moments: bool = False) -> D
     return stats.weekly_totals(panel, LOCATION, with_moments=with_moments)
 
 
-def weekly_location_totals(spark: SparkSession, source: str) -> DataFrame:
+def weekly_location_totals(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
     """Weekly new-case totals of every series per ISO week."""
-    weekly = weekly_location_totals_of(prepare_global_panel(spark, source))
+    weekly = weekly_location_totals_of(daily_panel(spark, source, panel))
     return weekly.select(*LOCATION, "week_year", "datestart_week", "days", "weekly_total")
 
 
@@ -126,11 +137,11 @@ STATS_COLUMNS = (
 )
 
 
-def continent_weekly_stats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def continent_weekly_stats(spark: SparkSession, source: str, output: str | None = None, panel: str | None = None) -> DataFrame:
     """Per continent and ISO week: mean, population deviation, min and max of the weekly totals of
     the 100 steepest series.  With ``output`` the statistics are written sorted by continent and
     week to ``output/statistics`` and the ranking beside them to ``output/ranking``."""
-    statistics, ranking_table = continent_weekly_stats_of(prepare_global_panel(spark, source))
+    statistics, ranking_table = continent_weekly_stats_of(daily_panel(spark, source, panel))
     statistics = statistics.select(*STATS_COLUMNS)
     if output is None:
         return statistics
@@ -139,18 +150,18 @@ def continent_weekly_stats(spark: SparkSession, source: str, output: str | None
     return spark.read.parquet(f"{output}/statistics")
 
 
-def continent_weekly_stats_all(spark: SparkSession, source: str) -> DataFrame:
+def continent_weekly_stats_all(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
     """Continent weekly statistics over every series, with the number of series per group."""
-    weekly = weekly_location_totals_of(prepare_global_panel(spark, source))
+    weekly = weekly_location_totals_of(daily_panel(spark, source, panel))
     out = stats.group_stats(weekly, ["continent", "week_year"], "weekly_total", count_as="locations")
     return out.select(
         "continent", "week_year", "datestart_week", "locations", *STATS_COLUMNS[3:]
     )
 
 
-def approx_weekly_total_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_weekly_total_quantiles(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile of weekly series totals per continent and week."""
-    weekly = weekly_location_totals_of(prepare_global_panel(spark, source))
+    weekly = weekly_location_totals_of(daily_panel(spark, source, panel))
     return stats.approx_quantiles(weekly, ["continent", "week_year"], "weekly_total")
 
 
@@ -161,9 +172,9 @@ def monthly_trends_of(panel: DataFrame) -> DataFrame:
     return trend.monthly_trend(panel, SERIES)
 
 
-def monthly_trends(spark: SparkSession, source: str) -> DataFrame:
+def monthly_trends(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
     """The trend of every series in every calendar month it has days in."""
-    return monthly_trends_of(prepare_global_panel(spark, source))
+    return monthly_trends_of(daily_panel(spark, source, panel))
 
 
 def monthly_top_trends_of(panel: DataFrame, k: int = MONTHLY_TOP_K) -> DataFrame:
@@ -171,6 +182,6 @@ def monthly_top_trends_of(panel: DataFrame, k: int = MONTHLY_TOP_K) -> DataFrame
     return top.select("month_year", "rank", *SERIES, "trend")
 
 
-def monthly_top_trends(spark: SparkSession, source: str) -> DataFrame:
+def monthly_top_trends(spark: SparkSession, source: str, panel: str | None = None) -> DataFrame:
     """Per calendar month the 50 series whose daily new cases rise most steeply in that month."""
-    return monthly_top_trends_of(prepare_global_panel(spark, source))
+    return monthly_top_trends_of(daily_panel(spark, source, panel))

@@ -62,12 +62,12 @@ def read_wide_panel_csv(spark: SparkSession, path: str, id_columns: int = 4,
     """The global feed from a wide CSV (four location columns, then one column per day label) as
     long delivery rows ``state, country, lat, lon, day, confirmed, received_at``.
 
-    The day columns are read from the header, as text; each cell becomes one delivery, stamped
+    With ``id_columns=5`` the fifth column is the location's continent and stays on every row.  The day columns are read from the header, as text; each cell becomes one delivery, stamped
     with ``received_at`` (``yyyy-MM-dd HH:mm:ss``) when given."""
     header = _text_reader(spark, header=True).csv(path).columns
     schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(header))])
     raw = _text_reader(spark, header=True).schema(schema).csv(path)
-    ids = ["state", "country", "lat", "lon"]
+    ids = ["state", "country", "lat", "lon", "continent"][:id_columns]
     renamed = raw.toDF(*ids, *header[id_columns:])
     long = unpivot_daily(renamed, ids, "day", "confirmed")
     stamp = F.to_timestamp(F.lit(received_at)) if received_at else F.lit(None).cast("timestamp")
