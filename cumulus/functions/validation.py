@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 # Whole number: optional minus sign, then ASCII digits, nothing else.
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
 
-# Decimal number: optional sign, digits with an optional fraction (or a bare fraction).
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-
 # Allowed name alphabet: ASCII letters, white space and the marks & ' ( ) * | -
 # (\A and \z anchor the whole text; Java's $ would also accept a trailing line break).
 NAME_ALPHABET = r"\A[A-Za-z\s&'()*|-]*\z"
@@ -29,8 +26,8 @@ def whole_number(text: Column) -> Column:
 def decimal_in_range(text: Column, low: float, high: float) -> Column:
     """DOUBLE value of a decimal text within [low, high], bounds included; NULL otherwise.
 
-    A text made only of digits, signs and points that casts to a double is exactly a text
-    matching DECIMAL_NUMBER; checking the characters with ``translate`` is cheaper than a regex.
+    A text made only of digits, signs and points that casts to a double is exactly a decimal number:
+    an optional sign and digits, with a fraction or not.  ``translate`` checks that cheaper than a regex.
     """
     only_decimal_marks = F.length(F.translate(text, "0123456789+-.", "")) == 0
     value = F.when(only_decimal_marks, text.try_cast("double"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import kmeans
+from ..operators.grouped_kmeans import fit_all_groups
 from ..sources.results import write_partitioned
 from ..session import cut_lineage, scratch_path
 from .global_panel import SERIES, daily_panel
@@ -203,9 +204,9 @@ def monthly_trend_clusters_ml(spark: SparkSession, source: str, **stored) -> Dat
 
 def monthly_trend_clusters_all(spark: SparkSession, source: str, output: str | None = None, panel: str | None = None) -> DataFrame:
     """Cluster the monthly trend of every series (not only the top 50), per month, into at most
-    four groups with a fitted k-means model; with ``output`` written partitioned by month."""
+    four groups by k-means; with ``output`` written partitioned by month."""
     trends = monthly_trends_of(daily_panel(spark, source, panel)).where(F.col("trend").isNotNull())
-    result, _ = fitted_clusters_of(trends, ML_SEED)
+    result = fit_all_groups(trends.select(GROUP, "trend", *SERIES), GROUP, "trend", seed=ML_SEED)[0].select(*OUT_COLUMNS)
     if output is None:
         return result
     write_partitioned(result, output, [GROUP])

@@ -113,7 +113,8 @@ def cleaning_dictionaries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def series_from_dictionaries(dictionaries: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """The series list (as ``series_list``) from the cleaning dictionaries alone."""
+    """Every cleaned series with its coordinates and the table's first and last day, written once; it gives
+    the day span and the points to geocode."""
     locations, days = dictionaries
     span = days.where("with_valid_location").agg(F.min("c_day").alias("first"), F.max("c_day").alias("last")).collect()[0]
     keyed = _keyed(locations.where("loc_ok"))
@@ -187,17 +188,6 @@ def _keyed(rows: DataFrame) -> DataFrame:
     )
 
 
-def series_list(rows: DataFrame) -> DataFrame:
-    """Every cleaned series with its coordinates and first and last reported day, written once
-    to the checkpoint folder; it gives the table's day span and the points to geocode."""
-    keyed = _keyed(rows)
-    out = keyed.groupBy(F.col("c_state").alias("state"), F.col("c_country").alias("country"), "lat_key", "lon_key").agg(
-        F.min("c_day").alias("first_day"), F.max("c_day").alias("last_day")
-    )
-    out = out.withColumns({"lat": F.col("lat_key").cast("double"), "lon": F.col("lon_key").cast("double")})
-    return cut_lineage(out, "panel-series")
-
-
 def _series_cells(rows: DataFrame, dictionaries=None) -> DataFrame:
     """One row per cleaned series and day, hash-partitioned by series.
 

@@ -4,7 +4,7 @@ Ingest both feeds, quarantine rejected deliveries, prepare the national series a
 panel once, write them, and derive every result from the written tables: weekly national
 means (result file and keyed table), the top-100 ranking and continent statistics, the monthly
 rankings and all three clusterings (month-partitioned), text exports for loading and dashboard
-tables.  Returns one row per table written, with its path and row count.
+tables.  A rerun leaves no rows of an earlier one in the keyed tables.  Returns one row per table written, with its path and row count.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import exports
 from ..sources.feeds import case_reports, national_reports
-from ..sources.results import load_keyed, read_snapshot, write_partitioned, write_result, write_snapshot
+from ..sources.results import read_snapshot, sync_keyed, write_partitioned, write_result
 from ..sources.tables import read_table
 from ..session import scratch_path
 from . import clustering, dashboards, global_panel, national, results, trends
@@ -43,7 +43,7 @@ def daily_refresh(spark: SparkSession, source: str, output: str | None = None) -
     save("quarantine/national", national.national_feed_rejects(spark, source))
     daily = save("national_daily", national.national_daily(national_reports(spark, source)))
     weekly = save("weekly_means", national.weekly_means(daily), order_by=list(national.WEEKLY_KEY))
-    load_keyed(spark, f"{output}/tables/weekly_means", weekly, national.WEEKLY_KEY)
+    sync_keyed(spark, f"{output}/tables/weekly_means", weekly, national.WEEKLY_KEY)
     written.append(("tables/weekly_means", f"{output}/tables/weekly_means"))
     results.export_result(weekly, f"{output}/exports/weekly_means", "weekly", dashboards.WEEKLY_MEANS_COLUMNS, ["area", "week_year"])
 
@@ -55,8 +55,8 @@ def daily_refresh(spark: SparkSession, source: str, output: str | None = None) -
     statistics, ranking = trends.continent_weekly_stats_of(panel)
     statistics = save("statistics", statistics.select(*trends.STATS_COLUMNS), order_by=["continent", "week_year"])
     ranking = save("ranking", ranking, order_by=["rank"])
-    load_keyed(spark, f"{output}/tables/statistics", statistics, ["continent", "week_year"])
-    write_snapshot(ranking, f"{output}/tables/ranking")  # as a whole: locations that left the ranking go
+    sync_keyed(spark, f"{output}/tables/statistics", statistics, ["continent", "week_year"])
+    sync_keyed(spark, f"{output}/tables/ranking", ranking, global_panel.SERIES)
     written += [("tables/statistics", f"{output}/tables/statistics"), ("tables/ranking", f"{output}/tables/ranking")]
     results.export_result(statistics, f"{output}/exports/statistics", "statistics", trends.STATS_COLUMNS, ["continent", "week_year"])
     results.export_result(ranking, f"{output}/exports/ranking", "ranking",
@@ -66,7 +66,7 @@ def daily_refresh(spark: SparkSession, source: str, output: str | None = None) -
     top = save("monthly_top", trends.monthly_top_trends_of(panel))
     for method in clustering.METHODS:
         clustered = save(f"clusters/{method}", clustering.clusters_of(top, method), partition_by=[clustering.GROUP])
-        load_keyed(spark, f"{output}/tables/clusters_{method}", clustered, [clustering.GROUP])
+        sync_keyed(spark, f"{output}/tables/clusters_{method}", clustered, [clustering.GROUP, *global_panel.SERIES])
         written.append((f"tables/clusters_{method}", f"{output}/tables/clusters_{method}"))
         results.export_result(clustered, f"{output}/exports/clusters_{method}", "clusters",
                               clustering.OUT_COLUMNS, [clustering.GROUP, "cluster_id", "country", "state"])

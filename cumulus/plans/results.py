@@ -2,18 +2,21 @@
 
 Results are exported as comma-separated text with a fixed field order (weekly and ranking files
 carry a header line, cluster files do not) and loaded back with declared types, failing on any
-malformed line.  Keyed tables are loaded by upsert into a new snapshot.
+malformed line.  Keyed tables are loaded into a new snapshot, by upsert for a batch and by a sync for a whole run.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..session import scratch_path
-from ..sources.results import export_csv, load_csv, load_keyed, write_snapshot
+from ..session import cut_lineage, scratch_path
+from ..sources.results import export_csv, load_csv, load_keyed, sync_keyed, write_snapshot
 from .national import WEEKLY_KEY, national_daily, national_reports, reports_from, weekly_means
-from .trends import STATS_COLUMNS, continent_weekly_stats_of
-from .global_panel import prepare_global_panel
+from .trends import STATS_COLUMNS, continent_weekly_stats_of, monthly_top_trends_of
+from .global_panel import SERIES, prepare_global_panel
 
 # Declared schemas of the exported result files, in their field order.
 STATS_SCHEMA = (
@@ -44,6 +47,36 @@ def reload_result_exports(spark: SparkSession, source: str, folder: str | None =
     return load_result(spark, folder, "statistics", STATS_SCHEMA)
 
 
+# Keyed result tables of a panel, and the key column that says which period a row is about.
+RESULT_KEYS = {
+    "top_trending_locations": (SERIES, None),
+    "continent_weekly_stats": (("continent", "week_year"), "week_year"),
+    "monthly_top_trends": (("month_year", *SERIES), "month_year"),
+}
+
+
+def sync_result_tables(panel: DataFrame, folder: str) -> DataFrame:
+    """Load the ranking, the weekly statistics and the monthly rankings of a panel into their keyed tables
+    under ``folder``.  Stored rows that this run no longer produces go.  Returns what happened to each key."""
+    spark = panel.sparkSession
+    panel = cut_lineage(panel, "panel")
+    statistics, ranking = continent_weekly_stats_of(panel)
+    tables = {
+        "top_trending_locations": ranking,
+        "continent_weekly_stats": statistics.select(*STATS_COLUMNS),
+        "monthly_top_trends": monthly_top_trends_of(panel),
+    }
+    reports = []
+    for name, rows in tables.items():
+        keys, period = RESULT_KEYS[name]
+        actions = sync_keyed(spark, f"{folder}/{name}", rows, keys)
+        types = {"period": "string", "continent": "string", "state": "string", "country": "string", "lat": "double", "lon": "double"}
+        source = {c: F.col(c) if c in keys else F.lit(None) for c in types} | {"period": F.col(period) if period else F.lit(None)}
+        columns = [source[c].cast(t).alias(c) for c, t in types.items()]
+        reports.append(actions.select(F.lit(name).alias("result_table"), *columns, "action"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 BATCH_START = "2021-01-01"
 
 

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..session import cut_lineage
+
 
 def write_result(df: DataFrame, path: str, order_by: Sequence[str], fmt: str = "parquet") -> None:
     """Replace ``path`` with one file holding the rows sorted by ``order_by``.
@@ -107,6 +109,25 @@ def load_keyed(spark: SparkSession, table: str, incoming: DataFrame, keys: Seque
     return spark.read.parquet(path)
 
 
+def sync_keyed(spark: SparkSession, table: str, incoming: DataFrame, keys: Sequence[str], scope: Column | None = None) -> DataFrame:
+    """Make the keyed table at ``table`` hold exactly ``incoming``, as a new snapshot.
+
+    Returns each key with its ``action``: ``insert``, ``replace``, or ``delete`` for a stored row that is no
+    longer produced.  Keys match exactly, NULL equal to NULL.  With ``scope``, a condition on stored rows, the
+    others stay as they are and aren't reported."""
+    incoming = cut_lineage(incoming, "incoming")
+    current = read_snapshot(spark, table)
+    stored = incoming.limit(0) if current is None else current
+    inside = F.lit(True) if scope is None else F.coalesce(scope, F.lit(False))
+    mark = lambda rows, side: rows.select(*keys, F.lit(side).alias("side")).distinct()
+    both = mark(stored.where(inside), "stored").unionByName(mark(incoming, "new"))
+    sides = both.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("side").alias("side"))
+    action = F.when(F.col("n") == 2, "replace").when(F.col("side") == "new", "insert").otherwise("delete")
+    actions = cut_lineage(sides.select(*keys, action.alias("action")), "actions")
+    write_snapshot(incoming.unionByName(stored.where(~inside)), table)
+    return actions
+
+
 # Stands for NULL in exported text; an empty name is written as two quotes.
 NULL_TEXT = r"\N"
 

@@ -134,3 +134,17 @@ def test_text_export_then_load_is_the_identity(spark, tmp_path):
         path = str(tmp_path / f"header-{header}")
         sinks.export_csv(rows, path, ["n", "name"], ["n"], header=header)
         assert [r.name for r in sinks.load_csv(spark, path, rows.schema, header=header).orderBy("n").collect()] == names
+
+
+def test_sync_deletes_what_is_no_longer_produced(spark):
+    table = tempfile.mkdtemp(prefix="sync-", dir="/tmp")
+    rows = lambda *r: spark.createDataFrame(r, "place string, week int, v int")
+    load = lambda r, **scope: set(map(tuple, sinks.sync_keyed(spark, table, r, ["place", "week"], **scope).collect()))
+    stored = lambda: set(map(tuple, sinks.read_snapshot(spark, table).collect()))
+    assert load(rows(("a", 1, 1), (None, 1, 2), ("b", 2, 3))) == {("a", 1, "insert"), (None, 1, "insert"), ("b", 2, "insert")}
+    second = rows((None, 1, 9), ("b", 2, 3), ("c", None, 4))
+    assert load(second) == {("a", 1, "delete"), (None, 1, "replace"), ("b", 2, "replace"), ("c", None, "insert")}
+    assert stored() == set(map(tuple, second.collect()))
+    assert {a for *_, a in load(second)} == {"replace"} and stored() == set(map(tuple, second.collect()))
+    assert load(rows(("d", 2, 5)), scope=F.col("week") == 2) == {("b", 2, "delete"), ("d", 2, "insert")}
+    assert stored() == {(None, 1, 9), ("c", None, 4), ("d", 2, 5)}
