@@ -8,6 +8,7 @@ The list is emitted as one ordered Spark conditional expression that people can
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import exp, lgamma, log
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -22,6 +23,7 @@ MAX_RULES = 20
 MAX_CONDITIONS = 4
 #: Least share of bad documents among those a rule covers, on the documents set aside.
 PRECISION = 0.98
+CHANCE = 0.15
 CUTS = 64
 
 
@@ -80,23 +82,39 @@ def _worth(rule: list[Condition], table, bad: np.ndarray) -> float:
     return float(((live & bad).sum() - (live & ~bad).sum()) / max(live.sum(), 1))
 
 
+def _precise(rule: list[Condition], table, bad: np.ndarray, precision: float) -> bool:
+    """Does a rule catch bad documents, and hardly others, among those set aside?
+
+    A few documents can't show a share near 1: the rule also passes with so few wrong ones that a precise
+    rule would have as many, or more, with the probability ``CHANCE``."""
+    live = _covered(rule, table)
+    size, wrong = int(live.sum()), int((live & ~bad).sum())
+    choices = lambda k: lgamma(size + 1) - lgamma(k + 1) - lgamma(size - k + 1)
+    fewer = sum(exp(choices(k) + k * log(1 - precision) + (size - k) * log(precision)) for k in range(wrong))
+    return size > wrong and (wrong <= (1 - precision) * size or fewer <= 1 - CHANCE)
+
+
 def learn_rules(table, bad: np.ndarray, precision: float = PRECISION) -> list[list[Condition]]:
     """Ordered rules, each a conjunction that marks a document as bad.
 
     ``table`` is a pandas table of the features.  Every third row prunes and judges the rules that
-    the others grow.  Without bad documents there is no rule."""
+    the others grow.  A rule that isn't precise enough is passed over, and the bad documents it was grown
+    for start no other one.  Without bad documents there is no rule."""
     aside = np.arange(len(table)) % 3 == 2
-    rules, open_ = [], np.ones(len(table), bool)
-    while len(rules) < MAX_RULES and (open_ & ~aside & bad).any():
-        grow, judge = open_ & ~aside, open_ & aside
+    rules, open_, passed = [], np.ones(len(table), bool), np.zeros(len(table), bool)
+    while len(rules) < MAX_RULES and (open_ & ~aside & bad & ~passed).any():
+        grow, judge = open_ & ~aside & ~passed, open_ & aside
         rule = _grow(table[grow], bad[grow])
+        if not rule:
+            break
+        grown = _covered(rule, table)
         while len(rule) > 1 and _worth(rule[:-1], table[judge], bad[judge]) > _worth(rule, table[judge], bad[judge]):
             rule = rule[:-1]
-        live = _covered(rule, table[judge])
-        if not rule or (live & bad[judge]).sum() < precision * max(live.sum(), 1):
-            break
-        rules.append(rule)
-        open_ &= ~_covered(rule, table)
+        if _precise(rule, table[judge], bad[judge], precision):
+            rules.append(rule)
+            open_ &= ~_covered(rule, table)
+        else:
+            passed |= grown & grow & bad
     return rules
 
 
