@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cumulus.llm.components import connected_components
+from cumulus.llm.id_filter import may_be_among
 from cumulus.llm.text import mix, shingle_sets, split_words, text_chunks
 from cumulus.session import cut_lineage
 from cumulus.sources.tables import read_table
@@ -180,8 +181,8 @@ def _likely(pairs: DataFrame, signatures: DataFrame, percent: int, miss: float)
 def _verified(likely: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
     likely = cut_lineage(likely, "likely-pairs")
-    ends = likely.select(F.col("a").alias("doc_id")).unionByName(likely.select(F.col("b").alias("doc_id"))).distinct()
-    sets = texts.join(ends, "doc_id", "left_semi").select("doc_id", "text")
+    ends = likely.select(F.col("a").alias("doc_id")).unionByName(likely.select(F.col("b").alias("doc_id")))
+    sets = texts.where(may_be_among(ends, F.col("doc_id")))
     sets = cut_lineage(sets.mapInArrow(_sets(width), "doc_id bigint, members array<bigint>"), "shingle-sets")
     of = lambda key: sets.select(F.col("doc_id").alias(key), F.col("members").alias(f"members_{key}"))
     both = likely.join(of("a"), "a").join(of("b"), "b")
