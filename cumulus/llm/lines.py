@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
+from cumulus.llm.id_filter import may_be_among
 from cumulus.llm.holders import last_turn, turn_of
 from cumulus.llm.text import mix, run_hashes, split_words, text_chunks
 from cumulus.session import cut_lineage
@@ -183,15 +184,18 @@ def deduplicate_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         pairs = left.select("doc_id", "run").distinct().join(others.select("run", F.col("doc_id").alias("early")), "run").where("early < doc_id")
         more = aligned(pairs.select("doc_id", "early"))
         cuts, turn = gathered(cuts.select("doc_id", F.explode("_removed").alias("line")).unionByName(more)), turn + 1
-    cuts = cuts.withColumnRenamed("doc_id", "_doc_id")
-    joined = docs.join(cuts, F.col("doc_id") == F.col("_doc_id"), "left")
-    lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n", -1))
+    # Only texts that may lose lines meet the cuts; the others never leave their task.
+    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("bigint").alias("doc_id"))
+    losing = may_be_among(cuts, F.col("doc_id"))
+    untouched = whole.where(~losing).withColumn("removed", F.lit(None).cast("array<int>"))
+    joined = whole.where(losing).join(cuts.withColumnRenamed("_removed", "removed"), "doc_id", "left").unionByName(untouched)
+    text = F.col("doc").getField("text")
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     return joined.select(
-        *others,
-        _without("text", "_removed").alias("text"),
-        lines.alias("n_lines"),
-        F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"),
+        *[F.col("doc").getField(c).alias(c) for c in others],
+        _without(text, "removed").alias("text"),
+        F.size(F.split(F.coalesce(text, F.lit("")), "\n", -1)).alias("n_lines"),
+        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
     )
 
 
