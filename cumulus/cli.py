@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import exports
 from .sources import panels
-from .plans import clustering, dashboards, geography, global_panel, merge, national, refresh, results, trends
+from .plans import (
+    clustering, countries, curves, dashboards, forecast, geography, global_panel, merge, national, refresh, results, trends,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "read_national_feed": national.read_national_feed,
@@ -41,6 +43,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "attach_country_name": geography.attach_country_name,
     "nearest_place": geography.nearest_place,
     "geocode_locations": geography.geocode_locations,
+    "country_weekly_incidence": countries.country_weekly_incidence,
+    "geocode_disagreements": countries.geocode_disagreements,
+    "case_forecast": forecast.case_forecast,
+    "epidemic_curve_clusters": curves.epidemic_curve_clusters,
     "trend_ranking_all": trends.trend_ranking_all,
     "top_series_history": trends.top_series_history,
     "trend_diagnostics": trends.trend_diagnostics,
