@@ -72,11 +72,13 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     weight, characters = rates.agg(F.sum("_weight"), F.sum("_characters")).first()
     mean = F.col("_weight") / F.lit(float(weight or 1)) * F.lit(float(characters or 0) * size) / F.col("_characters")
     rates = rates.select(F.col("source").alias("_source"), mean.alias("_mean"))
-    counted = docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-    counted = counted.withColumn("_copies", _copies(F.xxhash64(F.lit(seed), "doc_id"), "_mean")).where("_copies > 0")
+    # packed, so that columns of any name keep clear of those used here
+    packed = docs.select(F.struct("*").alias("doc"))
+    counted = packed.join(rates, F.col("doc.source").eqNullSafe(F.col("_source")))
+    counted = counted.withColumn("_copies", _copies(F.xxhash64(F.lit(seed), "doc.doc_id"), "_mean")).where("_copies > 0")
     copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    shuffled = copies.withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "_copy"))
-    return shuffled.repartition("_order").sortWithinPartitions("_order").select(*docs.columns)
+    shuffled = copies.withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc.doc_id", "_copy"))
+    return shuffled.repartition("_order").sortWithinPartitions("_order").select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, source: str) -> DataFrame:
