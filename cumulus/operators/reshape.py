@@ -21,4 +21,9 @@ def unpivot_daily(df: DataFrame, id_cols: Sequence[str], day: str = "day", value
 
 def pivot_daily(df: DataFrame, id_cols: Sequence[str], day: str, value: str, days: Sequence[str]) -> DataFrame:
     """One row per id, one column per entry of ``days`` (in that order) holding the value."""
-    return df.groupBy(*id_cols).pivot(day, list(days)).agg(F.first(value)).select(*id_cols, *days)
+    # Spark's own pivot tests every row against every day; here each row is only collected to its id
+    cells = df.groupBy(*id_cols).agg(
+        F.collect_list(F.when(F.col(value).isNotNull(), F.col(day))).alias("_days"), F.collect_list(value).alias("_values")
+    )
+    at = lambda label: F.get("_values", (F.array_position("_days", label) - 1).cast("int"))
+    return cells.select(*id_cols, *[at(label).alias(label) for label in days])

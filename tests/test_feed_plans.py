@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from cumulus.operators.reshape import pivot_daily
 from cumulus.sources.feeds import GLOBAL_SCHEMA
 from cumulus.streaming import feeds
 
@@ -18,6 +19,13 @@ def deliveries(spark, *rows):
     return spark.createDataFrame(rows, GLOBAL_SCHEMA)
 
 
+def test_pivot_collects_instead_of_testing_every_day(spark):
+    long = spark.createDataFrame([("a", "d1", "x"), ("a", "d3", None), ("b", "d2", "y")], "loc string, day string, value string")
+    wide = pivot_daily(long, ["loc"], "day", "value", ["d1", "d2", "d3"])
+    assert "first(" not in plan_of(wide)
+    assert {tuple(r) for r in wide.collect()} == {("a", "x", None, None), ("b", None, "y", None)}
+
+
 def test_cell_stream_holds_no_state_and_an_old_delivery_never_wins(spark, tmp_path):
     source, checkpoint = tmp_path / "feed", tmp_path / "checkpoint"
     cell = ("", "Alpha", "42.0", "12.0", "1/30/20")
