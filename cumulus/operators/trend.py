@@ -41,10 +41,10 @@ def trend_from_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def monthly_trend(df: DataFrame, keys: Sequence[str], day: str = "day", value: str = "new_cases") -> DataFrame:
     """Per key and calendar month (``month_year`` yyyy-MM): days present and the trend within the
     month, positions restarting at 1 each month."""
-    with_month = df.withColumn("month_year", month_label(F.col(day)))
+    with_month = df.withColumn("month_year", F.trunc(F.col(day), "month"))
     moments = with_month.groupBy("month_year", *keys).agg(*moment_aggs(day_ordinal(F.col(day)), F.col(value)))
     return moments.select(
-        "month_year", *keys, F.col("n").cast("int").alias("days"), slope_from_moments().alias("trend")
+        month_label(F.col("month_year")).alias("month_year"), *keys, F.col("n").cast("int").alias("days"), slope_from_moments().alias("trend")
     )
 
 

@@ -49,9 +49,9 @@ def daily_refresh(spark: SparkSession, source: str, output: str | None = None) -
 
     # Global feed.
     raw = case_reports(spark, source)
-    series, dictionaries = global_panel.series_and_dictionaries(raw)
-    save("quarantine/global", global_panel.feed_rejects_of(raw, series, dictionaries))
-    panel = save("panel", global_panel.panel_from_rows(raw, series, places, continents, dictionaries))
+    series, days = global_panel.series_and_days(raw)
+    save("quarantine/global", global_panel.feed_rejects_of(raw, series, days))
+    panel = save("panel", global_panel.panel_from_rows(raw, series, places, continents, days))
     statistics, ranking = trends.continent_weekly_stats_of(panel)
     statistics = save("statistics", statistics.select(*trends.STATS_COLUMNS), order_by=["continent", "week_year"])
     ranking = save("ranking", ranking, order_by=["rank"])
