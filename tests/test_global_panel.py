@@ -1,3 +1,4 @@
+import datetime
 import os
 
 import pytest
@@ -86,6 +87,28 @@ def test_small_panel_by_hand(spark):
     }
 
 
+def test_cells_written_differently_stay_apart_until_they_are_merged(spark):
+    # Invented deliveries of one series and day.  Of each way to write the cell the latest counts, then the largest.
+    cells = [(None, "5.10", "1/2/20"), ("", "5.10", "1/2/20"), ("N0", "5.10", "1/2/20"), (None, "5.1", "1/2/20"), (None, "5.1", "01/2/20")]
+    schema = "state string, country string, lat string, lon string, day string, confirmed string, received_at timestamp_ntz"
+    for best in range(len(cells)):
+        rows = [(state, "Alpha", lat, "7.0", day, value, datetime.datetime(2020, 1, at))
+                for i, (state, lat, day) in enumerate(cells)
+                for value, at in (("900", 3), ("50" if i == best else str(i), 4))]
+        raw = spark.createDataFrame(rows, schema).withColumn("received_at", F.col("received_at").cast("timestamp"))
+        got = global_panel._series_cells(raw, global_panel.day_dictionary(raw)).collect()
+        assert [(r.state, r.lat_key, r.value) for r in got] == [("", "5.1", 50)]
+
+
+def test_usual_deliveries_move_without_their_text_as_written(spark):
+    # An invented delivery.
+    raw = spark.createDataFrame([(None, "Alpha", "5.1", "7.0", "1/2/20", "3", None)],
+                                "state string, country string, lat string, lon string, day string, confirmed string, received_at timestamp")
+    plan = global_panel._series_cells(raw, global_panel.day_dictionary(raw))._jdf.queryExecution().optimizedPlan().toString()
+    moved = plan[plan.index("RepartitionByExpression"):].splitlines()[1]
+    assert moved.strip(" +-:").startswith("Project") and moved.count(" AS written#") == 1 and " day#" not in moved.rsplit("AS written#", 1)[1]
+
+
 def test_dictionaries_clean_like_the_column_rules(spark, odd):
     raw = global_panel.case_reports(spark, odd)
     looked_up = global_panel._cleaned(raw)
