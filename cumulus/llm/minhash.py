@@ -7,8 +7,8 @@ the threshold falls below a chosen miss probability.  Survivors are verified on
 
 Documents with equal sets are one class from the start.  Within a band's bucket, classes are first
 compared with the first and the last one only.  Buckets that overlap form a family.  Classes that are
-then still apart from most of their family are compared with all of it, block by block, and only pairs
-that may be similar leave a task.  So a large group of near copies costs few comparisons for each
+then still apart from most of their family are compared with all of it, block by block, and only links
+leave a task.  So a large group of near copies costs few comparisons for each
 member that has its place, and no link between different texts is lost.
 """
 
@@ -19,7 +19,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cumulus.llm.components import connected_components
 from cumulus.llm.id_filter import may_be_among
@@ -37,6 +37,10 @@ MISS = 1e-6
 BATCH = 32
 #: Classes of a family in one block; two blocks are compared at once.
 BLOCK = 256
+#: Shingles that the sets of a block should hold, which bounds its memory.
+BLOCK_SHINGLES = 1 << 18
+#: Shingles compared at once between two blocks.
+SLICE = 4096
 
 
 def _sketches(width: int, bands: int, rows: int):
@@ -116,45 +120,81 @@ def _plausible(threshold: float, miss: float):
     return plausible
 
 
-def _apart(threshold: float, miss: float):
-    """Pairs of two blocks that lie in different components and may be similar."""
+def _common(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Size of the intersection of each set of ``left`` with each of ``right``; both are (members, sizes)."""
+    shared = np.intersect1d(left[0], right[0])
+    out = np.zeros((len(left[1]), len(right[1])), np.int64)
+    if not len(shared):
+        return out
+    sides = []
+    for members, sizes in (left, right):
+        at = np.minimum(np.searchsorted(shared, members), len(shared) - 1)
+        hit = np.flatnonzero(shared[at] == members)
+        hit = hit[np.argsort(at[hit], kind="stable")]
+        sides.append((np.repeat(np.arange(len(sizes)), sizes)[hit], at[hit], len(sizes)))
+    for first in range(0, len(shared), SLICE):
+        held = []
+        for row, column, rows in sides:
+            low, high = np.searchsorted(column, (first, first + SLICE))
+            part = np.zeros((rows, SLICE), np.float32)
+            part[row[low:high], column[low:high] - first] = 1
+            held.append(part)
+        out += (held[0] @ held[1].T).astype(np.int64)
+    return out
+
+
+def _apart(percent: int, miss: float):
+    """Links between documents of two blocks that lie in different components."""
+
+    def read(block: pa.StructArray):
+        signs = np.frombuffer(b"".join(block.field("signature").to_pylist()), np.uint16).reshape(len(block), -1)
+        members = block.field("members")
+        sets = members.flatten().to_numpy(), members.value_lengths().to_numpy()
+        return block.field("doc_id").to_numpy(), block.field("component").to_numpy(), signs, sets
 
     def apart(batches):
         for part in batches:
-            found = []
+            found = [np.zeros((2, 0), np.int64)]
             for row in range(part.num_rows):
-                (ids, groups, signs), (other_ids, other_groups, other_signs) = (
-                    (
-                        block.field("doc_id").to_numpy(),
-                        block.field("component").to_numpy(),
-                        np.frombuffer(b"".join(block.field("signature").to_pylist()), np.uint16).reshape(len(block), -1),
-                    )
-                    for block in (part.column(c)[row].values for c in ("outside", "block"))
+                (ids, groups, signs, sets), (other_ids, other_groups, other_signs, other_sets) = (
+                    read(part.column(c)[row].values) for c in ("outside", "block")
                 )
+                hope = np.zeros((len(ids), len(other_ids)), bool)
                 for i in range(len(ids)):
                     rest = np.flatnonzero(other_groups != groups[i])
-                    near = rest[_alike(np.broadcast_to(signs[i], (len(rest), signs.shape[1])), other_signs[rest], threshold, miss)]
-                    found.append(np.stack([np.minimum(other_ids[near], ids[i]), np.maximum(other_ids[near], ids[i])]))
-            a, b = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+                    hope[i, rest[_alike(np.broadcast_to(signs[i], (len(rest), signs.shape[1])), other_signs[rest], percent / 100, miss)]] = True
+                if hope.any():
+                    common = _common(sets, other_sets)
+                    union = sets[1].astype(np.int64)[:, None] + other_sets[1] - common
+                    i, j = np.nonzero(hope & (common * 100 >= union * percent))
+                    found.append(np.stack([np.minimum(ids[i], other_ids[j]), np.maximum(ids[i], other_ids[j])]))
+            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return apart
 
 
-def _between_components(pairs: DataFrame, links: DataFrame, signatures: DataFrame, threshold: float, miss: float) -> DataFrame:
-    """Pairs (a, b) still to verify: of one family, in different components, perhaps similar."""
+def _between_components(pairs: DataFrame, links: DataFrame, signatures: DataFrame, texts: DataFrame, width: int, percent: int, miss: float) -> DataFrame:
+    """Links (a, b) within a family between different components.  Full sets are compared where the blocks
+    meet, so a group of documents that are almost similar enough yields no rows."""
     families = connected_components(pairs).withColumnRenamed("component", "family")
     labels = connected_components(links)
     placed = families.join(labels, "node", "left").select(F.col("node").alias("doc_id"), "family", F.coalesce("component", "node").alias("component"))
-    placed = cut_lineage(placed, "families")
-    parts = placed.groupBy("family", "component").agg(F.count("*").alias("n"))
-    mains = parts.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("size"))
-    mains = mains.where("parts > 1 and size > 2")
-    blocks = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK)).alias("number")
-    members = placed.join(mains, "family").join(signatures.select("doc_id", "signature"), "doc_id").select("*", blocks)
-    gather = lambda rows, name: rows.groupBy("family", "number").agg(F.collect_list(F.struct("doc_id", "component", "signature")).alias(name)).drop("number")
+    placed = cut_lineage(placed.join(signatures.select("doc_id", "n_shingles"), "doc_id"), "families")
+    parts = placed.groupBy("family", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    mains = parts.groupBy("family").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("size"),
+        F.sum("shingles").alias("shingles"),
+    )
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
+    mains = mains.where("parts > 1 and size > 2").select("family", "main", blocks.alias("blocks"))
+    open_ = cut_lineage(placed.join(mains, "family").withColumn("number", F.pmod(F.xxhash64("doc_id"), "blocks")), "open-families")
+    sets = texts.where(may_be_among(open_, F.col("doc_id"))).mapInArrow(_sets(width), "doc_id bigint, members array<bigint>")
+    members = open_.join(signatures.select("doc_id", "signature"), "doc_id").join(sets, "doc_id")
+    members = cut_lineage(members.select("family", "main", "number", "doc_id", "component", "signature", "members"), "family-sets")
+    gather = lambda rows, name: rows.groupBy("family", "number").agg(F.collect_list(F.struct("doc_id", "component", "signature", "members")).alias(name)).drop("number")
     both = gather(members.where("component <> main"), "outside").join(gather(members, "block"), "family").select("outside", "block")
-    return both.mapInArrow(_apart(threshold, miss), "a bigint, b bigint").distinct().join(pairs, ["a", "b"], "left_anti")
+    return both.mapInArrow(_apart(percent, miss), "a bigint, b bigint")
 
 
 def _sets(width: int):
@@ -214,20 +254,26 @@ def near_duplicates(
     members = cut_lineage(
         sketches.drop("signature", "bands").join(classes, equal, "left").select("doc_id", "n_shingles", "class_id"), "classes"
     )
-    firsts = members.where("doc_id = class_id").select("doc_id")
-    signatures = cut_lineage(sketches.join(firsts, "doc_id", "left_semi").select("doc_id", "signature", "bands"), "signatures")
-
-    banded = signatures.select("doc_id", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
-    banded = cut_lineage(banded.join(heads, "band").select("band", "head", "last", "doc_id"), "buckets")
+    # signatures and bands are most of the data, so they stay where they are: a filter tells copies apart, and
+    # only the few first documents that it takes for copies are looked up
+    copy = may_be_among(members.where("doc_id <> class_id"), F.col("doc_id"))
+    mistaken = cut_lineage(members.where("doc_id = class_id").where(copy).select("doc_id"), "mistaken-firsts")
+    full = sketches.where("n_shingles > 0").select("doc_id", "bands")
+    firsts = full.where(~copy).unionByName(full.where(copy).join(mistaken, "doc_id", "left_semi"))
+
+    of_band = Window.partitionBy("band")
+    banded = firsts.select("doc_id", F.explode("bands").alias("band"))
+    banded = banded.select("doc_id", F.min("doc_id").over(of_band).alias("head"), F.max("doc_id").over(of_band).alias("last"))
+    banded = cut_lineage(banded.where("head < last"), "buckets")
+    signatures = sketches.where(may_be_among(banded, F.col("doc_id"))).select("doc_id", "n_shingles", "signature")
+    signatures = cut_lineage(signatures, "signatures")
 
     to_head = banded.where("doc_id > head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
     to_last = banded.where("doc_id < last").select(F.col("doc_id").alias("a"), F.col("last").alias("b"))
     pairs = cut_lineage(to_head.unionByName(to_last).distinct(), "pairs")
     links = cut_lineage(_verified(_likely(pairs, signatures, percent, miss), texts, width, percent), "links")
 
-    rest = _between_components(pairs, links, signatures, percent / 100, miss)
-    more = cut_lineage(_verified(rest, texts, width, percent), "links")
+    more = cut_lineage(_between_components(pairs, links, signatures, texts, width, percent, miss), "links")
     labels = connected_components(links.unionByName(more)).withColumnRenamed("node", "class_id")
     component = F.coalesce("component", "class_id", "doc_id")
     return members.join(labels, "class_id", "left").select(

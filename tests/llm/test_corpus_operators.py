@@ -65,6 +65,19 @@ def test_near_duplicates_match_all_pairs(docs):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_only_links_leave_a_family_of_almost_similar_documents(spark):
+    words = _prose(7, 400).split()
+    # each text differs from the first in places of its own, so all are equally far apart: 0.82
+    texts = [" ".join(f"new{k}" if k // 5 % 20 == i and k % 5 == 0 else w for k, w in enumerate(words)) for i in range(20)]
+    texts.append(texts[3].replace(words[1], "other", 1))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    schema = "doc_id bigint, n_shingles bigint, digest bigint, digest2 bigint, signature binary, bands array<bigint>"
+    sketches = docs.mapInArrow(minhash._sketches(5, minhash.BANDS, minhash.BAND_ROWS), schema)
+    pairs = spark.createDataFrame([(0, i) for i in range(1, len(texts))], "a bigint, b bigint")
+    found = minhash._between_components(pairs, pairs.limit(0), sketches, docs, 5, 85, minhash.MISS)
+    assert {(r.a, r.b) for r in found.collect()} == {(3, 20)}
+
+
 def test_pairs_at_the_threshold_are_hardly_ever_given_up():
     chances, lost, hashes = {0: 1.0}, 0.0, minhash.BANDS * minhash.BAND_ROWS
     for n in range(1, hashes + 1):
