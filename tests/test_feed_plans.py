@@ -26,6 +26,20 @@ def test_repair_moves_the_feed_once(spark):
     assert plan_of(global_panel.repaired_series(raw, series, days)).count("Exchange hashpartitioning") == 1
 
 
+def test_deliveries_move_without_names_and_coordinates(spark):
+    raw = deliveries(spark, ("North", "Alpha", "42.0", "12.0", "1/30/20", "1", SOON))
+    series, days = global_panel.series_and_days(raw)
+    plan = global_panel.repaired_series(raw, series, days)._jdf.queryExecution().optimizedPlan().toString()
+    moved = plan[plan.index("RepartitionByExpression"):].splitlines()[1]
+    assert "received_at#" in moved and not any(f" {name}#" in moved for name in ("state", "country", "lat", "lon", "lat_key", "lon_key"))
+
+
+def test_locations_are_cleaned_once_and_not_for_each_delivery(spark):
+    raw = deliveries(spark, ("North", "Alpha", "42.0", "12.0", "1/30/20", "1", SOON))
+    plan = global_panel.repaired_series(raw, *global_panel.series_and_days(raw))._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate(" not in plan.lower()
+
+
 def test_locations_written_differently_keep_their_own_latest_delivery(spark):
     # Cleaning makes one series of all of these; the revision from 9 to 2 holds for the first spelling only.
     raw = deliveries(
