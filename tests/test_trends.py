@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cumulus.plans import global_panel, trends
+from cumulus.functions.regression import moment_aggs
 from cumulus.operators import trend
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -91,3 +92,15 @@ def test_continent_totals_add_up_to_the_panel(spark, odd):
     by_day = lambda df: {r.day: r.n for r in df.groupBy("day").agg(F.sum("new_cases").alias("n")).collect()}
     assert by_day(totals) == by_day(panel)
     assert totals.count() == panel.select("continent").distinct().count() * panel.select("day").distinct().count()
+
+
+def test_moments_are_exact_without_a_decimal_for_each_row(spark):
+    big = 2**62 + 12345
+    rows = [(20000, big), (20001, -big), (20002, big), (20003, -7), (20004, None), (20005, big)]
+    df = spark.createDataFrame(rows, "x long, y long")
+    moments = df.agg(*(m for k, m in enumerate(moment_aggs(F.col("x"), F.col("y"))) if k != 4))
+    known = [(x, y) for x, y in rows if y is not None]
+    assert [int(v) for v in moments.first()] == [
+        len(rows), sum(x for x, _ in rows), sum(y for _, y in known), sum(x * x for x, _ in rows), sum(x * y for x, y in known)
+    ]
+    assert "sum(cast" not in moments._jdf.queryExecution().optimizedPlan().toString()
