@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cumulus.operators.cleaning import last_per_key, latest_per_key
 from cumulus.plans import global_panel
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -109,6 +110,21 @@ def test_usual_deliveries_move_without_their_text_as_written(spark):
     assert moved.strip(" +-:").startswith("Project") and moved.count(" AS written#") == 1 and " day#" not in moved.rsplit("AS written#", 1)[1]
 
 
+def test_deliveries_are_not_grouped_after_they_moved(spark):
+    # An invented delivery.
+    raw = spark.createDataFrame([(None, "Alpha", "5.1", "7.0", "1/2/20", "3", None)],
+                                "state string, country string, lat string, lon string, day string, confirmed string, received_at timestamp")
+    plan = global_panel._series_cells(raw, global_panel.day_dictionary(raw))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("RepartitionByExpression")]
+
+
+def test_last_per_key_equals_latest_per_key(spark):
+    rows = [(g, k, w, t, v) for g in (None, 1, 2) for k in (None, 5, 6) for w in (None, "a") for t in (None, 3, 4) for v in (None, "10", "9")]
+    df = spark.createDataFrame(rows + rows[::2], "g int, k int, w string, t int, v string").where("g is null or k = 5 or t = 3")
+    got = last_per_key(df, "g", ["k", "w"], ["t", "v"])
+    assert_same_rows(got, latest_per_key(df, ["g", "k", "w"], ["t", "v"]).toPandas())
+
+
 def test_dictionaries_clean_like_the_column_rules(spark, odd):
     raw = global_panel.case_reports(spark, odd)
     looked_up = global_panel._cleaned(raw)
