@@ -53,6 +53,17 @@ def test_rejects_and_kept_rows_partition_the_feed(spark, odd):
     assert kept.count() + rejects.count() == raw.count()
 
 
+def test_series_without_a_first_value_are_rejected_however_they_are_written(spark):
+    # Invented deliveries: one series written in two ways has no whole number on the first day, another one has.
+    rows = [("", "Eta", "10.0", "1/1/20", ""), (None, "Eta", "10", "1/2/20", "2"), ("", "Eta", "10", "x", "2"), ("", "Iota", "10.0", "1/1/20", "1")]
+    raw = spark.createDataFrame([(s, c, lat, "7.0", d, v, None) for s, c, lat, d, v in rows],
+                                "state string, country string, lat string, lon string, day string, confirmed string, received_at timestamp")
+    rejects = global_panel.feed_rejects_of(raw, *global_panel.series_and_days(raw))
+    assert sorted((r.lat, r.day, r.reason) for r in rejects.collect()) == [
+        ("10", "1/2/20", "bad_first_value"), ("10", "x", "bad_day"), ("10.0", "1/1/20", "bad_first_value")]
+    assert "lat_key" not in rejects._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_small_panel_by_hand(spark):
     # Invented deliveries: a bad cell, a dip, a late revision, a missing day and a blanked state.
     rows = [
